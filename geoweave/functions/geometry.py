@@ -52,66 +52,93 @@ def _closed(ring: Column) -> Column:
         ring[0]["y"] == F.element_at(ring, -1)["y"])
 
 
+def _wkt_keyword(wkt: Column) -> Column:
+    return F.upper(F.regexp_extract(wkt, r"^\s*([A-Za-z]+)", 1))
+
+
+def _wkt_json(wkt: Column, kw: Column) -> Column:
+    """WKT body as JSON nested part -> ring -> vertex for every kind (null for EMPTY)."""
+    body = F.regexp_extract(wkt, r"^\s*[A-Za-z]+\s*(.*?)\s*$", 1)
+    body = F.when(kw == "MULTIPOINT", F.regexp_replace(body, rf"\(\s*({_NUM}\s+{_NUM})\s*\)", "$1")).otherwise(body)
+    js = _json_numbers(F.translate(F.regexp_replace(body, _PAIR, '{"x":$1,"y":$2}'), "()", "[]"))
+    return (F.when(F.upper(body) == "EMPTY", F.lit(None))
+            .when(kw.isin("POINT", "LINESTRING"), F.concat(F.lit("[["), js, F.lit("]]")))
+            .when(kw == "POLYGON", F.concat(F.lit("["), js, F.lit("]")))
+            .when(kw == "MULTIPOINT", F.regexp_replace(js, r"(\{[^}]*\})", "[[$1]]"))
+            .when(kw == "MULTILINESTRING", F.regexp_replace(js, r"\[(\{[^\[\]]*\})\]", "[[$1]]"))
+            .otherwise(js))
+
+
+def _json_ok(js: Column) -> Column:
+    skeleton = F.regexp_replace(js, r"\{[^}]*\}", "")
+    return (skeleton.rlike(r"^[\[\], ]*$")
+            & (F.length(F.regexp_replace(js, r"[^\[]", "")) == F.length(F.regexp_replace(js, r"[^\]]", ""))))
+
+
+def _checked_parts(kw: Column, parts: Column, n_json: Column) -> Column:
+    """The parsed parts when they fit the keyword's rules, else null."""
+    n_verts = F.aggregate(parts, F.lit(0), lambda a, p: a + F.aggregate(p, F.lit(0), lambda b, r: b + F.size(r)))
+    no_nulls = F.forall(parts, lambda p: F.forall(p, lambda r: F.forall(
+        r, lambda v: v["x"].isNotNull() & v["y"].isNotNull())))
+    one_ring = F.forall(parts, lambda p: F.size(p) == 1)
+    ok = (F.size(parts) >= 1) & (n_verts == n_json) & no_nulls & F.forall(parts, lambda p: F.size(p) >= 1)
+    rule = (F.when(kw == "POINT", (F.size(parts) == 1) & (n_verts == 1))
+            .when(kw == "LINESTRING", (F.size(parts) == 1) & one_ring & (F.size(parts[0][0]) >= 2))
+            .when(kw == "POLYGON", (F.size(parts) == 1) & F.forall(parts[0], _closed))
+            .when(kw == "MULTIPOINT", F.forall(parts, lambda p: (F.size(p) == 1) & (F.size(p[0]) == 1)))
+            .when(kw == "MULTILINESTRING", one_ring & F.forall(parts, lambda p: F.size(p[0]) >= 2))
+            .when(kw == "MULTIPOLYGON", F.forall(parts, lambda p: F.forall(p, _closed)))
+            .otherwise(F.lit(False)))
+    return F.when(ok & rule, parts)
+
+
+def _kind(kw: Column) -> Column:
+    return F.create_map(*[x for k, v in KINDS.items() for x in (F.lit(k), F.lit(v))])[kw]
+
+
+def _srid_col(srid) -> Column:
+    if srid is None:
+        return F.lit(None).cast("int")
+    return (srid if isinstance(srid, Column) else F.lit(srid)).cast("int")
+
+
 def from_wkt(wkt: Column, srid: Column | int | None = None) -> Column:
     """Parse WKT into a geometry; null, malformed, unclosed or non-2-D text gives null.
 
     Keywords ignore case and white space between tokens is free.  ``EMPTY`` yields the kind with no parts.
+    For large tables prefer :func:`with_wkt_geometry`, which stages the same steps across projections.
     """
-    s = F.trim(F.regexp_replace(wkt, r"\s+", " "))
-    kw = F.upper(F.regexp_extract(s, r"^([A-Za-z]+)", 1))
-    body = F.trim(F.regexp_extract(s, r"^[A-Za-z]+\s*(.*)$", 1))
-    empty = F.upper(body) == F.lit("EMPTY")
-    # multipoint members may be written with or without their own brackets
-    body = F.when(kw == "MULTIPOINT", F.regexp_replace(body, rf"\(\s*({_NUM}\s+{_NUM})\s*\)", "$1")).otherwise(body)
-    js = F.translate(F.regexp_replace(body, _PAIR, '{"x":$1,"y":$2}'), "()", "[]")
-    js = _json_numbers(js)
-    skeleton = F.regexp_replace(js, r"\{[^}]*\}", "")
-    shape_ok = (skeleton.rlike(r"^[\[\], ]*$")
-                & (F.length(F.regexp_replace(js, r"[^\[]", "")) == F.length(F.regexp_replace(js, r"[^\]]", "")))
-                & js.startswith("[") & js.endswith("]"))
-    n_json = _vertex_count_json(js)
-
-    d1 = F.from_json(js, RING)
-    d2 = F.from_json(js, PART)
-    d3 = F.from_json(js, PARTS)
-
-    def n1(a):
-        return F.size(a)
-
-    def n2(a):
-        return F.aggregate(a, F.lit(0), lambda acc, r: acc + F.size(r))
-
-    def n3(a):
-        return F.aggregate(a, F.lit(0), lambda acc, p: acc + n2(p))
-
-    def no_nulls1(a):
-        return F.forall(a, lambda v: v["x"].isNotNull() & v["y"].isNotNull())
-
-    def no_nulls2(a):
-        return F.forall(a, lambda r: no_nulls1(r))
-
-    point = F.when((n1(d1) == 1) & (n_json == 1) & no_nulls1(d1), F.array(F.array(d1)))
-    line = F.when((n1(d1) >= 2) & (n1(d1) == n_json) & no_nulls1(d1), F.array(F.array(d1)))
-    poly = F.when((n2(d2) == n_json) & (F.size(d2) >= 1) & no_nulls2(d2) & F.forall(d2, _closed), F.array(d2))
-    mpoint = F.when((n1(d1) >= 1) & (n1(d1) == n_json) & no_nulls1(d1),
-                    F.transform(d1, lambda v: F.array(F.array(v))))
-    mline = F.when((n2(d2) == n_json) & (F.size(d2) >= 1) & no_nulls2(d2)
-                   & F.forall(d2, lambda r: F.size(r) >= 2), F.transform(d2, lambda r: F.array(r)))
-    mpoly = F.when((n3(d3) == n_json) & (F.size(d3) >= 1)
-                   & F.forall(d3, lambda p: (F.size(p) >= 1) & no_nulls2(p) & F.forall(p, _closed)), d3)
-
-    parts = (F.when(empty, F.array().cast(PARTS))
-             .when(~shape_ok, F.lit(None).cast(PARTS))
-             .when(kw == "POINT", point)
-             .when(kw == "LINESTRING", line)
-             .when(kw == "POLYGON", poly)
-             .when(kw == "MULTIPOINT", mpoint)
-             .when(kw == "MULTILINESTRING", mline)
-             .when(kw == "MULTIPOLYGON", mpoly))
-    kind = F.create_map(*[x for k, v in KINDS.items() for x in (F.lit(k), F.lit(v))])[kw]
-    srid_col = F.lit(None).cast("int") if srid is None else (srid if isinstance(srid, Column) else F.lit(srid))
-    return F.when(kind.isNotNull() & parts.isNotNull(),
-                  F.struct(kind.alias("kind"), srid_col.cast("int").alias("srid"), parts.alias("parts")))
+    kw = _wkt_keyword(wkt)
+    js = _wkt_json(wkt, kw)
+    empty = wkt.isNotNull() & js.isNull() & _kind(kw).isNotNull()
+    parts = F.when(_json_ok(js), _checked_parts(kw, F.from_json(js, PARTS), _vertex_count_json(js)))
+    parts = F.when(empty, F.array().cast(PARTS)).otherwise(parts)
+    return F.when(_kind(kw).isNotNull() & parts.isNotNull(),
+                  F.struct(_kind(kw).alias("kind"), _srid_col(srid).alias("srid"), parts.alias("parts")))
+
+
+def with_wkt_geometry(df, wkt_col: str, out: str, srid: int | None = None):
+    """Add geometry column ``out`` parsed from ``wkt_col``; each step is its own projection so the generated
+    code stays small and every intermediate is computed once."""
+    wkt = F.col(wkt_col)
+    step = df.withColumn("__kw", _wkt_keyword(wkt))
+    step = step.withColumn("__js", _wkt_json(wkt, F.col("__kw")))
+    step = step.withColumn("__nj", F.when(_json_ok(F.col("__js")), _vertex_count_json(F.col("__js"))))
+    step = step.withColumn("__pp", F.when(F.col("__nj").isNotNull(), F.from_json(F.col("__js"), PARTS)))
+    parts = _checked_parts(F.col("__kw"), F.col("__pp"), F.col("__nj"))
+    empty = wkt.isNotNull() & F.col("__js").isNull() & _kind(F.col("__kw")).isNotNull()
+    parts = F.when(empty, F.array().cast(PARTS)).otherwise(parts)
+    kind = _kind(F.col("__kw"))
+    step = step.withColumn(out, pinned(F.when(kind.isNotNull() & parts.isNotNull(), F.struct(
+        kind.alias("kind"), _srid_col(srid).alias("srid"), parts.alias("parts")))))
+    return step.drop("__kw", "__js", "__nj", "__pp")
+
+
+def pinned(c: Column) -> Column:
+    """``c`` computed in its own projection: the partition-id guard is never false, but it marks the
+    projection non-deterministic, so the optimizer neither pushes later filters into the staged steps below
+    (which would copy their expressions into every filter) nor merges the steps back together."""
+    return F.when(F.spark_partition_id() >= 0, c)
 
 
 def point_xy_from_wkt(wkt: Column) -> tuple[Column, Column]:
@@ -163,11 +190,19 @@ def box(west: Column, south: Column, east: Column, north: Column, srid: Column |
                     F.array(F.array(ring)).alias("parts"))
 
 
-def bounds(g: Column) -> tuple[Column, Column, Column, Column]:
+def bounds_struct(g: Column) -> Column:
+    """struct<w, s, e, n> of a geometry's vertices, in one pass."""
     flat = F.flatten(F.flatten(g["parts"]))
-    xs = F.transform(flat, lambda v: v["x"])
-    ys = F.transform(flat, lambda v: v["y"])
-    return F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)
+    init = F.struct(F.lit(float("inf")).alias("w"), F.lit(float("inf")).alias("s"),
+                    F.lit(float("-inf")).alias("e"), F.lit(float("-inf")).alias("n"))
+    return F.aggregate(flat, init, lambda acc, v: F.struct(
+        F.least(acc["w"], v["x"]).alias("w"), F.least(acc["s"], v["y"]).alias("s"),
+        F.greatest(acc["e"], v["x"]).alias("e"), F.greatest(acc["n"], v["y"]).alias("n")))
+
+
+def bounds(g: Column) -> tuple[Column, Column, Column, Column]:
+    b = bounds_struct(g)
+    return b["w"], b["s"], b["e"], b["n"]
 
 
 # --- text output ---------------------------------------------------------------------------------------------

@@ -52,5 +52,6 @@ def local_path(path: str) -> str:
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:
     """Replace table ``name`` (rows and schema) and return it read back."""
     spark = df.sparkSession
-    df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(name)
+    path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
     return spark.table(name)
