@@ -200,3 +200,15 @@ def scene_pixels(t: DataFrame, scene: DataFrame) -> DataFrame:
     y = F.col("y0") + (F.col("j") + 0.5) * F.col("dy")
     return px.select("scene_id", "col", "row", x.alias("x"), y.alias("y"), "red", "green", "blue", "nir",
                      ndvi(F.col("nir"), F.col("red"), F.col("nir_nd"), F.col("red_nd")).alias("ndvi"))
+
+
+# Reference SQL (DuckDB dialect) stating what the pixel jobs above return.
+DISTINCT_TILES_SQL = "SELECT DISTINCT ON (scene_id, band, col0, row0) * FROM band_tiles"
+RASTER_TO_PIXELS_SQL = f"""
+SELECT scene_id, band, CAST(col0 + k % width AS INT) AS col, CAST(row0 + k // width AS INT) AS row,
+       x0 + (k % width + 0.5) * dx AS x, y0 + (k // width + 0.5) * dy AS y, samples[k + 1] AS value
+FROM (SELECT *, unnest(range(len(samples))) AS k FROM ({DISTINCT_TILES_SQL}))"""
+PIXEL_TABLE_SQL = f"""
+SELECT scene_id, band, CAST(col0 + k % width AS INT) AS col, CAST(row0 + k // width AS INT) AS row,
+       samples[k + 1] AS value
+FROM (SELECT *, unnest(range(len(samples))) AS k FROM ({DISTINCT_TILES_SQL}))"""
