@@ -91,7 +91,7 @@ def rings_to_polygons(rings: list, srid: int = 4326) -> pa.Array:
     n = len(rings)
     return pa.StructArray.from_arrays(
         [pa.array(["Polygon"] * n), pa.array([srid] * n, pa.int32()), parts],
-        fields=list(_GEOM_T), mask=pa.array([not v for v in valid]))
+        fields=list(_GEOM_T), mask=pa.array([not v for v in valid], pa.bool_()))
 
 
 @F.arrow_udf(GEOMETRY)

@@ -321,13 +321,19 @@ def tessellate(df: DataFrame, id_cols: list[str], geom_col: str, res: int, *, li
     """
     bsize = block_deg(res)
     g = F.col(geom_col)
+    # blocks cover the box grown by a few cell edges: a cell centred just outside the box can still overlap
+    # the feature, and its block must be visited
+    e = edge_deg(res)
+    grow_y = F.lit(3 * e + pad)
+    grow_x = grow_y / F.greatest(F.cos(F.radians(F.greatest(F.abs(F.col("__b.s")), F.abs(F.col("__b.n"))))),
+                                 F.lit(0.05))
     staged = (df.select(*id_cols, g.alias("__g"))
               .where(F.col("__g").isNotNull() & (F.size("__g.parts") > 0))
               .withColumn("__b", bounds_struct(F.col("__g")))
-              .withColumn("__bx", F.explode(F.sequence(F.floor(F.col("__b.w") / bsize).cast("int"),
-                                                       F.floor(F.col("__b.e") / bsize).cast("int"))))
-              .withColumn("__by", F.explode(F.sequence(F.floor(F.col("__b.s") / bsize).cast("int"),
-                                                       F.floor(F.col("__b.n") / bsize).cast("int"))))
+              .withColumn("__bx", F.explode(F.sequence(F.floor((F.col("__b.w") - grow_x) / bsize).cast("int"),
+                                                       F.floor((F.col("__b.e") + grow_x) / bsize).cast("int"))))
+              .withColumn("__by", F.explode(F.sequence(F.floor((F.col("__b.s") - grow_y) / bsize).cast("int"),
+                                                       F.floor((F.col("__b.n") + grow_y) / bsize).cast("int"))))
               .drop("__b"))
     # an explicit partition count: clipping is compute-bound, so small inputs must still spread over all
     # cores instead of being coalesced into one task by adaptive execution
