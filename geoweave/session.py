@@ -55,3 +55,16 @@ def overwrite_table(df: DataFrame, name: str) -> DataFrame:
     path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
     df.write.mode("overwrite").option("path", path).saveAsTable(name)
     return spark.table(name)
+
+
+def table_path(spark: SparkSession, name: str) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
+
+
+def open_table(spark: SparkSession, name: str) -> DataFrame:
+    """Table ``name`` from the catalog, or re-registered from its warehouse folder by an earlier session."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=table_path(spark, name), source="parquet")
+        if spark.table(name).columns and "batch_id" in spark.table(name).columns:
+            spark.sql(f"MSCK REPAIR TABLE `{name}`")
+    return spark.table(name)
