@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -161,3 +162,46 @@ def utm_zone(srid: int) -> tuple[int, bool]:
     if 32701 <= srid <= 32760:
         return srid - 32700, True
     raise ValueError(f"unsupported coordinate system {srid}")
+
+
+# --- nested geometries, per Arrow batch -------------------------------------------------------------------------
+
+def _reproject_batch(geom, fn, srid: int):
+    """Apply vectorised ``fn(x, y) -> (x2, y2)`` to every vertex of an Arrow geometry array in one call."""
+    if isinstance(geom, pa.ChunkedArray):
+        geom = geom.combine_chunks()
+    parts = geom.field("parts")
+    rings = parts.values
+    verts = rings.values
+    xy = verts.values
+    x2, y2 = fn(xy.field("x").to_numpy(zero_copy_only=False), xy.field("y").to_numpy(zero_copy_only=False))
+    new_xy = pa.StructArray.from_arrays([pa.array(x2, pa.float64()), pa.array(y2, pa.float64())],
+                                        fields=list(xy.type))
+    new_verts = pa.ListArray.from_arrays(verts.offsets, new_xy)
+    new_rings = pa.ListArray.from_arrays(rings.offsets, new_verts)
+    new_parts = pa.ListArray.from_arrays(parts.offsets, new_rings)
+    n = len(geom)
+    return pa.StructArray.from_arrays(
+        [geom.field("kind"), pa.array([srid] * n, pa.int32()), new_parts],
+        fields=list(geom.type), mask=geom.is_null())
+
+
+def _lcc_to_lonlat_udf():
+    from geoweave.functions.geometry import GEOMETRY
+
+    @F.arrow_udf(GEOMETRY)
+    def lcc_geometry_to_lonlat(geom: pa.Array) -> pa.Array:
+        return _reproject_batch(geom, lcc_inverse_np, 4326)
+
+    return lcc_geometry_to_lonlat
+
+
+_UDFS = {}
+
+
+def geometry_lcc_to_lonlat(geom: Column) -> Column:
+    """Reproject a whole EPSG:7899 geometry column to lon/lat, one vectorised call per Arrow batch (for
+    layers with many vertices per row, where per-vertex expressions would dominate)."""
+    if "lcc" not in _UDFS:
+        _UDFS["lcc"] = _lcc_to_lonlat_udf()
+    return _UDFS["lcc"](geom)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import cells, crs
 from geoweave.functions import geometry as G
+from geoweave.session import spread
 
 LAYER_SRID = 7899
 
@@ -23,7 +24,7 @@ def point_layer(df: DataFrame, wkt_col: str = "geometry", res: int | None = 9) -
     unusable (null when usable).  The point path is flat columns end to end, with no nested arrays."""
     wkt = F.col(wkt_col)
     x, y = G.point_xy_from_wkt(wkt)
-    out = df.withColumn("x", x).withColumn("y", y)
+    out = spread(df).withColumn("x", x).withColumn("y", y)
     empty = wkt.rlike(r"^\s*[Pp][Oo][Ii][Nn][Tt]\s+[Ee][Mm][Pp][Tt][Yy]\s*$")
     out = out.withColumn("reason", F.when(F.col("x").isNull(), F.when(wkt.isNull(), F.lit("null geometry"))
                                           .when(empty, F.lit("empty geometry"))
@@ -42,11 +43,11 @@ def geometry_4326(wkt: Column) -> Column:
 def shape_layer(df: DataFrame, kinds: tuple[str, ...], wkt_col: str = "geometry", out: str = "geom") -> DataFrame:
     """Add the lon/lat geometry ``out`` and an unusable-row ``reason`` for line or polygon layers."""
     wkt = F.col(wkt_col)
-    with_geom = G.with_wkt_geometry(df, wkt_col, "__parsed", LAYER_SRID)
+    with_geom = G.with_wkt_geometry(spread(df), wkt_col, "__parsed", LAYER_SRID)
     with_geom = with_geom.withColumn("reason", _reason(wkt, F.col("__parsed"), kinds))
-    return (with_geom.withColumn(out, F.when(F.col("reason").isNull(),
-                                            G.map_vertices(F.col("__parsed"), crs.lcc_inverse, srid=4326)))
-            .drop("__parsed"))
+    # unusable rows carry no geometry; the reprojection runs once per Arrow batch over all vertices
+    with_geom = with_geom.withColumn("__usable", F.when(F.col("reason").isNull(), F.col("__parsed")))
+    return with_geom.withColumn(out, crs.geometry_lcc_to_lonlat(F.col("__usable"))).drop("__parsed", "__usable")
 
 
 def ilike_name(col: Column, pattern: str) -> Column:

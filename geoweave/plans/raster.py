@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
-from geoweave.session import new_output_dir, read_layer
+from geoweave.session import new_output_dir, read_layer, spread
 
 # Band numbers counted from 1: blue, green, red, near infrared.
 BAND_NUMBERS = {1: "B02", 2: "B03", 3: "B04", 4: "B08"}
@@ -20,7 +20,7 @@ TILE_KEY = ["scene_id", "band", "col0", "row0"]
 
 def tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tile table with repeated tiles counted once."""
-    return read_layer(spark, data_dir, "band_tiles").dropDuplicates(TILE_KEY)
+    return spread(read_layer(spark, data_dir, "band_tiles")).dropDuplicates(TILE_KEY)
 
 
 def raster_band(spark: SparkSession, data_dir: str, band: int = 3) -> DataFrame:

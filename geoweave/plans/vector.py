@@ -14,7 +14,7 @@ from geoweave.functions import geometry as G
 from geoweave.operators import prepare
 from geoweave.operators.spatial_join import cell_join, chip_pad, contains_join
 from geoweave.operators.tessellate import as_wkb, tessellate, with_polygon_validity
-from geoweave.session import overwrite_table, read_layer
+from geoweave.session import overwrite_table, read_layer, work_dir
 
 RES_POINTS = 9
 RES_FLOOD = 7
@@ -155,9 +155,15 @@ def _flood_chips(fl_good: DataFrame, res: int, pad: float, chip: str) -> DataFra
     return uniq, chips
 
 
-def silver_flooding_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def floods_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`floods_4326` computed once and checkpointed to the shared folder, for jobs that use it twice."""
+    work_dir(spark)
+    return floods_4326(spark, data_dir).checkpoint(eager=True)
+
+
+def silver_flooding_build(spark: SparkSession, data_dir: str, floods: DataFrame | None = None) -> DataFrame:
     """Write ``silver_flooding``: resolution-7 cells, core flags and chips of every usable flood polygon row."""
-    fl = floods_4326(spark, data_dir)
+    fl = floods if floods is not None else floods_checkpointed(spark, data_dir)
     overwrite_table(fl.where(F.col("reason").isNotNull()).select(*FLOOD_ATTRS, "geometry", "reason"),
                     "quarantine_silver_flooding")
     uniq, chips = _flood_chips(fl.where(F.col("reason").isNull()), RES_FLOOD, 0.0, "wkb")
@@ -279,10 +285,10 @@ def address_flood_pairs(addresses: DataFrame, fl_good: DataFrame) -> DataFrame:
 
 def addresses_in_flood_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: every address row inside a flood polygon row; writes silver tables and ``address_in_flood_zone``."""
+    fl = floods_checkpointed(spark, data_dir)
     silver_addresses_build(spark, data_dir)
-    silver_flooding_build(spark, data_dir)
-    fl = floods_4326(spark, data_dir).where(F.col("reason").isNull())
-    pairs = address_flood_pairs(spark.table("silver_address"), fl)
+    silver_flooding_build(spark, data_dir, fl)
+    pairs = address_flood_pairs(spark.table("silver_address"), fl.where(F.col("reason").isNull()))
     return overwrite_table(pairs.select(*FLOOD_JOIN_COLS), "address_in_flood_zone")
 
 

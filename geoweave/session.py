@@ -68,3 +68,12 @@ def open_table(spark: SparkSession, name: str) -> DataFrame:
         if spark.table(name).columns and "batch_id" in spark.table(name).columns:
             spark.sql(f"MSCK REPAIR TABLE `{name}`")
     return spark.table(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it arrives in fewer partitions than that.
+
+    Layer files are small on disk but costly per row (long outlines, grid indexing); a single-file table
+    would otherwise run on one core.  Inputs already split wider than the cluster pass through untouched."""
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
