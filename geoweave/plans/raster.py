@@ -6,6 +6,8 @@ and samples are exploded only for the final pixel rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,3 +214,55 @@ PIXEL_TABLE_SQL = f"""
 SELECT scene_id, band, CAST(col0 + k % width AS INT) AS col, CAST(row0 + k // width AS INT) AS row,
        samples[k + 1] AS value
 FROM (SELECT *, unnest(range(len(samples))) AS k FROM ({DISTINCT_TILES_SQL}))"""
+
+
+EXPORT_SCHEMA = "scene_id string, band string, width int, height int, samples_written bigint"
+
+
+def assemble_raster(pdf):
+    """Full raster of one (scene, band) from its tiles; uncovered pixels hold the nodata value (or 0)."""
+    import numpy as np
+
+    w = int((pdf["col0"] + pdf["width"]).max())
+    h = int((pdf["row0"] + pdf["height"]).max())
+    nodata = pdf["nodata"].dropna()
+    fill = int(nodata.iloc[0]) if len(nodata) else 0
+    raster = np.full((h, w), fill, dtype=np.int64)
+    for r in pdf.itertuples(index=False):
+        raster[r.row0:r.row0 + r.height, r.col0:r.col0 + r.width] = np.asarray(r.samples).reshape(r.height, r.width)
+    first = pdf.iloc[0]
+    x0 = float(first["x0"] - first["col0"] * first["dx"])
+    y0 = float(first["y0"] - first["row0"] * first["dy"])
+    return raster, x0, y0, float(first["dx"]), float(first["dy"]), int(first["srid"]), \
+        (int(nodata.iloc[0]) if len(nodata) else None)
+
+
+def export_tiles(t: DataFrame, folder: str, layout: str = "tiles", compression: str = "deflate",
+                 predictor: bool = True) -> DataFrame:
+    """Write every (scene, band) raster of tile table ``t`` as ``<scene>_<band>.tif`` in ``folder``.
+
+    Each raster is one file, so its tiles are grouped into one task; files are written by the executors."""
+    import pandas as pd
+
+    from geoweave.session import local_path
+    from geoweave.sources.geotiff import write_geotiff
+
+    target = local_path(folder)
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        raster, x0, y0, dx, dy, srid, nodata = assemble_raster(pdf)
+        scene, band = pdf["scene_id"].iloc[0], pdf["band"].iloc[0]
+        os.makedirs(target, exist_ok=True)
+        n = write_geotiff(os.path.join(target, f"{scene}_{band}.tif"), raster, x0, y0, dx, dy, srid, nodata,
+                          layout=layout, compression=compression, predictor=predictor)
+        return pd.DataFrame([{"scene_id": scene, "band": band, "width": raster.shape[1],
+                              "height": raster.shape[0], "samples_written": n}])
+
+    return t.groupBy("scene_id", "band").applyInPandas(write, EXPORT_SCHEMA)
+
+
+def export_geotiff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every raster of the tile table as one GeoTIFF per scene and band; one row per file written."""
+    folder = new_output_dir(spark, "geotiff")
+    out = export_tiles(tiles(spark, data_dir), folder)
+    return out.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else out
