@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +50,19 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def quote_name(name: str) -> str:
+    """A table name as one identifier: plain names pass, anything else is back-quoted."""
+    if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        return name
+    return "`" + name.replace("`", "``") + "`"
+
+
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:
     """Replace table ``name`` (rows and schema) and return it read back."""
     spark = df.sparkSession
     path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
-    return spark.table(name)
+    df.write.mode("overwrite").option("path", path).saveAsTable(quote_name(name))
+    return spark.table(quote_name(name))
 
 
 def table_path(spark: SparkSession, name: str) -> str:
