@@ -20,6 +20,9 @@ RES_POINTS = 9
 RES_FLOOD = 7
 WKT_DECIMALS = 12
 ASHVALE = "%ashvale%"
+# row bounds under which a side is sent to every task
+CHIP_BROADCAST_MAX_ROWS = 2_000_000
+LOOKUP_BROADCAST_MAX_ROWS = 100_000
 KESTREL = "KESTREL ROAD"
 
 
@@ -226,7 +229,9 @@ def geom_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     locs = localities_4326(spark, data_dir).select(
         F.col("ufi").alias("locality_ufi"), prepare.norm_name(F.col("locality")).alias("__key"), "geom")
     pts = pts.withColumn("__key", prepare.norm_name(F.col("locality_name")))
-    j = pts.join(locs, "__key", "left")
+    # one locality name holds about a tenth of the addresses: a bounded locality table goes to every task
+    # instead of shuffling the addresses by name
+    j = pts.join(F.broadcast(locs) if locs.count() <= LOOKUP_BROADCAST_MAX_ROWS else locs, "__key", "left")
     inside = F.when(F.col("locality_ufi").isNotNull(), G.contains_point(F.col("geom"), F.col("lon"), F.col("lat")))
     return j.select("ufi", "locality_ufi", inside.alias("inside"))
 
@@ -277,7 +282,13 @@ def address_flood_pairs(addresses: DataFrame, fl_good: DataFrame) -> DataFrame:
     """Exact (address, flood) pairs: addresses carry their resolution-9 cell, floods are cut into padded
     resolution-9 chips.  Flood copies are cut once and their pairs repeated."""
     uniq, chips = _flood_chips(fl_good, RES_POINTS, chip_pad(RES_POINTS), "geometry")
-    hits = addresses.join(chips.withColumnRenamed("ufi", "flood_ufi"), addresses["h3"] == chips["cellid"]).where(
+    # the chips are cut once and kept; when their count is within the bound they go to every task and the
+    # address side is never shuffled (hot cells cannot skew a task); beyond it, a shuffled join whose skewed
+    # partitions adaptive execution splits
+    work_dir(addresses.sparkSession)
+    chips = chips.withColumnRenamed("ufi", "flood_ufi").checkpoint(eager=True)
+    side = F.broadcast(chips) if chips.count() <= CHIP_BROADCAST_MAX_ROWS else chips
+    hits = addresses.join(side, addresses["h3"] == chips["cellid"]).where(
         F.col("core") | G.contains_point(F.col("chip_geom"), F.col("lon"), F.col("lat")))
     hits = hits.drop("cellid", "core", "chip_geom")
     return _expand(hits.join(_flood_attrs(uniq), "flood_ufi"))
