@@ -330,3 +330,27 @@ def distinct_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chips_as_wkb(df: DataFrame) -> DataFrame:
     return df.withColumn("chip", as_wkb(F.col("chip_geom"))).drop("chip_geom")
+
+
+def flood_exposure_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flood exposure per locality: addresses inside the locality, how many of them lie in a flood polygon,
+    and how many distinct flood incidents reach them.
+
+    Both memberships come from exact point-in-polygon joins on cells; the counts are distinct address ids, so
+    copies and addresses in overlapping flood polygons count once.  Localities without addresses are left out."""
+    pts = address_points(spark, data_dir).where(F.col("reason").isNull())
+    locs = localities_4326(spark, data_dir).where(F.col("reason").isNull()).select(
+        F.col("ufi").alias("locality_ufi"), "locality", "geom")
+    homes = cell_join(pts.select("ufi", "lon", "lat", "h3"), locs, geom="geom", res=RES_POINTS, cell="h3") \
+        .select("ufi", "locality_ufi", "locality")
+    fl = floods_checkpointed(spark, data_dir).where(F.col("reason").isNull())
+    flooded = address_flood_pairs(pts.select("ufi", "lon", "lat", "h3"), fl).select("ufi", "incident_n")
+    # distinct counts aggregate in two phases keyed by (locality, id), so a locality holding a large share of
+    # the addresses is still spread over many tasks; nothing is collected per locality
+    key = ["locality_ufi", "locality"]
+    held = homes.groupBy(*key).agg(F.count_distinct("ufi").alias("n_addresses"))
+    hit = homes.join(flooded, "ufi").groupBy(*key).agg(
+        F.count_distinct("ufi").alias("n_flooded"), F.count_distinct("incident_n").alias("n_incidents"))
+    return held.join(hit, key, "left").select(
+        *key, "n_addresses", F.coalesce("n_flooded", F.lit(0)).alias("n_flooded"),
+        F.coalesce("n_incidents", F.lit(0)).alias("n_incidents"))
