@@ -52,15 +52,16 @@ _LAT_ITERATIONS = 6
 # --- EPSG:7899 ----------------------------------------------------------------------------------------------
 
 def _phi_step(phi: Column, t: Column) -> Column:
-    s = F.sin(phi)
-    return F.lit(math.pi / 2.0) - 2.0 * F.atan(t * F.pow((1.0 - E * s) / (1.0 + E * s), F.lit(E / 2.0)))
+    # ((1 - e sin phi) / (1 + e sin phi)) ** (e / 2) == exp(-e * atanh(e sin phi)): one reference to phi, so
+    # an expression inlined through several steps grows linearly, not by doubling
+    return F.lit(math.pi / 2.0) - 2.0 * F.atan(t * F.exp(-E * F.atanh(E * F.sin(phi))))
 
 
 def lcc_inverse(x: Column, y: Column) -> tuple[Column, Column]:
     """(lon, lat) degrees of EPSG:7899 metres; latitude by fixed-point iteration in a higher-order loop."""
     dx = x - LCC_FE
     dy = F.lit(LCC_RHO0) - (y - LCC_FN)
-    rho = _SIGN * F.sqrt(dx * dx + dy * dy)
+    rho = _SIGN * F.hypot(dx, dy)
     theta = F.atan2(_SIGN * dx, _SIGN * dy)
     t = F.pow(rho / (A * LCC_F), F.lit(1.0 / LCC_N))
     chi = F.lit(math.pi / 2.0) - 2.0 * F.atan(t)
@@ -74,7 +75,7 @@ def lcc_inverse_flat(df, x: str, y: str, lon: str = "lon", lat: str = "lat"):
     stays inside whole-stage codegen (Catalyst keeps the steps apart instead of duplicating them)."""
     dx = F.col(x) - LCC_FE
     dy = F.lit(LCC_RHO0) - (F.col(y) - LCC_FN)
-    rho = _SIGN * F.sqrt(dx * dx + dy * dy)
+    rho = _SIGN * F.hypot(dx, dy)
     out = df.withColumn("__t", F.pow(rho / (A * LCC_F), F.lit(1.0 / LCC_N))) \
             .withColumn(lon, F.degrees(F.atan2(_SIGN * dx, _SIGN * dy) / LCC_N + LCC_LAM0)) \
             .withColumn("__phi", F.lit(math.pi / 2.0) - 2.0 * F.atan(F.col("__t")))
