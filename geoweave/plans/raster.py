@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
-from geoweave.session import new_output_dir, read_layer, spread
+from geoweave.session import materialize, new_output_dir, read_layer, spread
 
 # Band numbers counted from 1: blue, green, red, near infrared.
 BAND_NUMBERS = {1: "B02", 2: "B03", 3: "B04", 4: "B08"}
@@ -265,4 +265,4 @@ def export_geotiff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every raster of the tile table as one GeoTIFF per scene and band; one row per file written."""
     folder = new_output_dir(spark, "geotiff")
     out = export_tiles(tiles(spark, data_dir), folder)
-    return out.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else out
+    return materialize(out)

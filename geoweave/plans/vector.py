@@ -14,7 +14,7 @@ from geoweave.functions import geometry as G
 from geoweave.operators import prepare
 from geoweave.operators.spatial_join import cell_join, chip_pad, contains_join
 from geoweave.operators.tessellate import as_wkb, tessellate, with_polygon_validity
-from geoweave.session import overwrite_table, read_layer, work_dir
+from geoweave.session import materialize, overwrite_table, read_layer
 
 RES_POINTS = 9
 RES_FLOOD = 7
@@ -160,8 +160,7 @@ def _flood_chips(fl_good: DataFrame, res: int, pad: float, chip: str) -> DataFra
 
 def floods_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`floods_4326` computed once and checkpointed to the shared folder, for jobs that use it twice."""
-    work_dir(spark)
-    return floods_4326(spark, data_dir).checkpoint(eager=True)
+    return materialize(floods_4326(spark, data_dir))
 
 
 def silver_flooding_build(spark: SparkSession, data_dir: str, floods: DataFrame | None = None) -> DataFrame:
@@ -285,8 +284,7 @@ def address_flood_pairs(addresses: DataFrame, fl_good: DataFrame) -> DataFrame:
     # the chips are cut once and kept; when their count is within the bound they go to every task and the
     # address side is never shuffled (hot cells cannot skew a task); beyond it, a shuffled join whose skewed
     # partitions adaptive execution splits
-    work_dir(addresses.sparkSession)
-    chips = chips.withColumnRenamed("ufi", "flood_ufi").checkpoint(eager=True)
+    chips = materialize(chips.withColumnRenamed("ufi", "flood_ufi"))
     side = F.broadcast(chips) if chips.count() <= CHIP_BROADCAST_MAX_ROWS else chips
     hits = addresses.join(side, addresses["h3"] == chips["cellid"]).where(
         F.col("core") | G.contains_point(F.col("chip_geom"), F.col("lon"), F.col("lat")))

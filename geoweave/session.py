@@ -85,3 +85,18 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise run on one core.  Inputs already split wider than the cluster pass through untouched."""
     n = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    The rows are persisted while the checkpoint is written, so they are not computed a second time; the
+    returned DataFrame reads the checkpoint, which survives the loss of executors."""
+    from pyspark import StorageLevel
+
+    work_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
