@@ -52,7 +52,7 @@ _LAT_ITERATIONS = 6
 # --- EPSG:7899 ----------------------------------------------------------------------------------------------
 
 def _phi_step(phi: Column, t: Column) -> Column:
-    # ((1 - e sin phi) / (1 + e sin phi)) ** (e / 2) == exp(-e * atanh(e sin phi)): one reference to phi, so
+    # ((1 - e sin phi) / (1 + e sin phi)) ** (e / 2) == exp(-e * atanh(e sin phi)): phi appears once, so
     # an expression inlined through several steps grows linearly, not by doubling
     return F.lit(math.pi / 2.0) - 2.0 * F.atan(t * F.exp(-E * F.atanh(E * F.sin(phi))))
 

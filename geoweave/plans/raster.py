@@ -204,7 +204,7 @@ def scene_pixels(t: DataFrame, scene: DataFrame) -> DataFrame:
                      ndvi(F.col("nir"), F.col("red"), F.col("nir_nd"), F.col("red_nd")).alias("ndvi"))
 
 
-# Reference SQL (DuckDB dialect) stating what the pixel jobs above return.
+# Equivalent SQL (DuckDB dialect) stating what the pixel jobs above return; tests compare the two.
 DISTINCT_TILES_SQL = "SELECT DISTINCT ON (scene_id, band, col0, row0) * FROM band_tiles"
 RASTER_TO_PIXELS_SQL = f"""
 SELECT scene_id, band, CAST(col0 + k % width AS INT) AS col, CAST(row0 + k // width AS INT) AS row,

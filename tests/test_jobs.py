@@ -1,4 +1,4 @@
-"""Job-level checks: reference SQL in DuckDB, golden values, table semantics, raster arithmetic."""
+"""Job-level checks: equivalent SQL in DuckDB, golden values, table semantics, raster arithmetic."""
 
 import os
 
@@ -31,7 +31,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
-def test_job_equals_reference_sql(spark, medium, job, sql):
+def test_job_equals_equivalent_sql(spark, medium, job, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for f in os.listdir(medium):
