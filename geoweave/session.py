@@ -88,15 +88,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
-
-    The rows are persisted while the checkpoint is written, so they are not computed a second time; the
-    returned DataFrame reads the checkpoint, which survives the loss of executors."""
-    from pyspark import StorageLevel
+    """Cut the lineage of ``df`` with an eager reliable checkpoint in the shared checkpoint folder.
 
+    The checkpoint keeps the partitioning and survives the loss of executors.  Persisting first would spare
+    one recomputation, but caching wide nested geometry rows measured slower than recomputing them."""
     work_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)
