@@ -11,16 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 def get_session(app: str = "geoweave", cores: str = "local[*]") -> SparkSession:
     """A session with the settings this library's jobs expect (UTC, adaptive execution on)."""
-    return (SparkSession.builder.master(cores).appName(app)
+    spark = (SparkSession.builder.master(cores).appName(app)
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.ui.enabled", "false")
             .getOrCreate())
+    ship_package(spark)
+    return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``geoweave`` importable by the Python workers of this application (once per application).
+
+    The package is zipped into the shared work folder and added with ``addPyFile``, so executors can run the
+    Arrow-batched steps even when the package is only on the driver's path."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(new_output_dir(spark, "code"))
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "geoweave.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
 
 
 def read_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
