@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import re
 import uuid
+import zipfile
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,19 +29,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``geoweave`` importable by the Python workers of this application (once per application).
 
-    The package is zipped into the shared work folder and added with ``addPyFile``, so executors can run the
-    Arrow-batched steps even when the package is only on the driver's path."""
+    The package is zipped on the driver and handed out by ``addPyFile``, so executors can run the Arrow-batched
+    steps even when the package is only on the driver's path, and no shared folder is needed for it."""
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     _SHIPPED.add(app)
-    import zipfile
-
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(new_output_dir(spark, "code"))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "geoweave.zip")
+    folder = os.path.join(SparkFiles.getRootDirectory(), "package")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "geoweave.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg):
             for f in files:
