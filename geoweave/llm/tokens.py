@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
 
 #: The split pattern of byte-level tokenizers that name no pattern of their own.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same splits for texts where no two white-space characters meet; without lookahead it runs much faster.
+SINGLE_SPACE_SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
+SPACES = re.compile(r"\s\s")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -50,9 +54,15 @@ def encoder(spec: str) -> Callable[[str], np.ndarray]:
 
         byte = byte_alphabet()
         ranks = {bytes(byte[c] for c in word): i for word, i in vocab.items() if word not in added}
-        fast = tiktoken.Encoding("corpus", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
-        return lambda text: np.array(fast.encode(text, allowed_special="all") if any(a in text for a in added)
-                                     else fast.encode_ordinary(text), dtype)
+        general, single = (tiktoken.Encoding("corpus", pat_str=p, mergeable_ranks=ranks, special_tokens=added)
+                           for p in (BYTE_LEVEL_SPLIT, SINGLE_SPACE_SPLIT))
+
+        def encode(text: str) -> np.ndarray:
+            if any(a in text for a in added):
+                return np.array(general.encode(text, allowed_special="all"), dtype)
+            return np.array((general if SPACES.search(text) else single).encode_ordinary(text), dtype)
+
+        return encode
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
