@@ -17,6 +17,8 @@ from geoweave.llm.frames import BatchWriter, by_batch, lookup, rows_of, stored,
 from geoweave.session import new_output_dir
 
 CHUNK = 1 << 20
+#: Compression of the final archives: close to the default level in size, at half its time.
+LEVEL = 4
 RECORDS = pa.schema([("file", pa.string()), ("number", pa.int64()), ("page_id", pa.int64()), ("digest", pa.binary()),
                      ("size", pa.int64())])
 ARCHIVES = pa.schema([("file", pa.string()), ("index", pa.string()), ("records", pa.int64())])
@@ -135,7 +137,7 @@ def normalise(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.Rec
                 again = number in first
                 data = record("revisit" if again else "response", page, url, b"" if again else payload, digest,
                               first.get(number), size)
-                squeeze = zlib.compressobj(6, zlib.DEFLATED, 31)
+                squeeze = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
                 member = squeeze.compress(data) + squeeze.flush()
                 target.write(member)
                 index.write(b"%s %d %d\n" % (page, offset, len(member)))
@@ -187,7 +189,7 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     again = again.groupBy("file").agg(F.collect_list(F.struct("number", F.col("first.page_id").alias("refers_to"))).alias("repeats"))
     files = written.select("file").distinct().join(again, "file", "left")
     count = max(1, written.select("file").distinct().count())
-    archives = by_batch(files.repartition(count, "file"), lambda b: normalise(b, folder), "file string, index string, records long")
+    archives = by_batch(files.repartitionByRange(count, "file"), lambda b: normalise(b, folder), "file string, index string, records long")
     return stored(archives, "archive-list"), folder
 
 
@@ -195,5 +197,5 @@ def read_archives(archives: DataFrame, folder: str, keep_payload: bool = True) -
     """Every record of the archives: page_id, payload_bytes, payload_digest, record_type, refers_to, url, payload."""
     count = max(1, archives.count())
     return by_batch(
-        archives.select("file", "index").repartition(count, "file"), lambda b: read_members(b, folder, keep_payload),
+        archives.select("file", "index").repartitionByRange(count, "file"), lambda b: read_members(b, folder, keep_payload),
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary")
