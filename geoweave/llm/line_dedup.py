@@ -95,7 +95,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place = F.struct("id", "tag", "number")
     equal = found.groupBy("hash", "content").agg(F.min(place).alias("first")).groupBy("hash").agg(
         F.count("*").alias("contents"), F.min("first").alias("first"))
-    equal = stored(equal.filter("contents = 1").select("hash", "first"), "first-chunks")
+    equal = equal.filter("contents = 1").select("hash", "first")
     gone = lookup(again.drop("n"), equal, "hash").filter(F.col("first").isNotNull() & (place != F.col("first")))
     gone = gone.groupBy("id", "tag").agg(F.collect_set("number").alias("numbers"))
     result = by_batch(own.join(gone, ["id", "tag"], "left").select("id", "text", "numbers"), lambda b: drop_chunks(b, window, spacing),
