@@ -186,7 +186,10 @@ def scene_pixels(t: DataFrame, scene: DataFrame) -> DataFrame:
     Mismatched band grids fail the job: a raise is planned into the rows of any such scene."""
     t = t.join(scene.select("scene_id"), "scene_id", "left_semi")
     bands = {"red": RED, "green": GREEN, "blue": BLUE, "nir": NIR}
-    check = grid_check(t, list(bands.values()))
+    # grids are checked on the tiles themselves: tiles of another size would find no partner and vanish in the join
+    t = t.join(grid_check(t, list(bands.values())), "scene_id").withColumn(
+        "scene_id", F.when(F.col("aligned"), F.col("scene_id")).otherwise(
+            F.raise_error(F.concat(F.lit("band grids differ in scene "), F.col("scene_id")))))
     joined = None
     for name, code in bands.items():
         side = t.where(F.col("band") == code).select(
@@ -194,9 +197,6 @@ def scene_pixels(t: DataFrame, scene: DataFrame) -> DataFrame:
             *([F.col("x0"), F.col("y0"), F.col("dx"), F.col("dy")] if joined is None else []),
             F.col("samples").alias(f"{name}_s"), F.col("nodata").alias(f"{name}_nd"))
         joined = side if joined is None else joined.join(side, ["scene_id", "col0", "row0", "width", "height"])
-    joined = joined.join(check, "scene_id").withColumn(
-        "scene_id", F.when(F.col("aligned"), F.col("scene_id")).otherwise(
-            F.raise_error(F.concat(F.lit("band grids differ in scene "), F.col("scene_id")))))
     px = _zip_explode(joined, list(bands))
     x = F.col("x0") + (F.col("i") + 0.5) * F.col("dx")
     y = F.col("y0") + (F.col("j") + 0.5) * F.col("dy")

@@ -14,15 +14,13 @@ from geoweave.functions import geometry as G
 from geoweave.operators import prepare
 from geoweave.operators.spatial_join import cell_join, chip_pad, contains_join
 from geoweave.operators.tessellate import as_wkb, tessellate, with_polygon_validity
-from geoweave.session import materialize, overwrite_table, read_layer
+from geoweave.session import built_from, materialize, note_source, overwrite_table, read_layer, stored
 
 RES_POINTS = 9
 RES_FLOOD = 7
 WKT_DECIMALS = 12
 ASHVALE = "%ashvale%"
 # row bounds under which a side is sent to every task
-CHIP_BROADCAST_MAX_ROWS = 2_000_000
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
 KESTREL = "KESTREL ROAD"
 
 
@@ -92,7 +90,9 @@ def silver_addresses_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_road_assets_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``silver_road_infra``: usable road-asset points in lon/lat with their resolution-9 cell."""
-    return _silver_points(spark, data_dir, "road_assets", ["ufi", "pfi", "ftype_code"], "silver_road_infra")
+    table = _silver_points(spark, data_dir, "road_assets", ["ufi", "pfi", "ftype_code"], "silver_road_infra")
+    note_source(spark, "silver_road_infra", data_dir)
+    return table
 
 
 # --- polygons and lines --------------------------------------------------------------------------------------------
@@ -185,7 +185,7 @@ def _asset_pairs(pts: DataFrame, polys: DataFrame, indexed: bool) -> DataFrame:
     polys = polys.select(F.col("ufi").alias("locality_ufi"), "locality", "geom")
     if indexed:
         return cell_join(pts, polys, geom="geom", res=RES_POINTS, cell="h3")
-    return contains_join(pts, polys, geom="geom", res=RES_POINTS, cell="h3")
+    return contains_join(pts, polys, geom="geom")
 
 
 def assets_in_ashvale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +197,8 @@ def assets_in_ashvale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assets_in_ashvale_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pairs through resolution-9 cells and chips; writes the matching localities' chips and
-    ``silver_road_infra`` when it is missing."""
-    if not spark.catalog.tableExists("silver_road_infra"):
+    ``silver_road_infra`` unless it was built from the same folder."""
+    if not built_from(spark, "silver_road_infra", data_dir):
         silver_road_assets_build(spark, data_dir)
     locs = _ashvale(spark, data_dir)
     chips = tessellate(locs.select("ufi", "geom"), ["ufi"], "geom", RES_POINTS)
@@ -228,9 +228,7 @@ def geom_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     locs = localities_4326(spark, data_dir).select(
         F.col("ufi").alias("locality_ufi"), prepare.norm_name(F.col("locality")).alias("__key"), "geom")
     pts = pts.withColumn("__key", prepare.norm_name(F.col("locality_name")))
-    # one locality name holds about a tenth of the addresses: a bounded locality table goes to every task
-    # instead of shuffling the addresses by name
-    j = pts.join(F.broadcast(locs) if locs.count() <= LOOKUP_BROADCAST_MAX_ROWS else locs, "__key", "left")
+    j = pts.join(locs, "__key", "left")
     inside = F.when(F.col("locality_ufi").isNotNull(), G.contains_point(F.col("geom"), F.col("lon"), F.col("lat")))
     return j.select("ufi", "locality_ufi", inside.alias("inside"))
 
@@ -281,11 +279,9 @@ def address_flood_pairs(addresses: DataFrame, fl_good: DataFrame) -> DataFrame:
     """Exact (address, flood) pairs: addresses carry their resolution-9 cell, floods are cut into padded
     resolution-9 chips.  Flood copies are cut once and their pairs repeated."""
     uniq, chips = _flood_chips(fl_good, RES_POINTS, chip_pad(RES_POINTS), "geometry")
-    # the chips are cut once and kept; when their count is within the bound they go to every task and the
-    # address side is never shuffled (hot cells cannot skew a task); beyond it, a shuffled join whose skewed
-    # partitions adaptive execution splits
-    chips = materialize(chips.withColumnRenamed("ufi", "flood_ufi"))
-    side = F.broadcast(chips) if chips.count() <= CHIP_BROADCAST_MAX_ROWS else chips
+    # the chips are cut once and stored, so Spark knows their size: small ones go to every task, larger ones are
+    # shuffled with the addresses, where adaptive execution splits hot cells
+    side = stored(chips.withColumnRenamed("ufi", "flood_ufi"), "flood-chips")
     hits = addresses.join(side, addresses["h3"] == chips["cellid"]).where(
         F.col("core") | G.contains_point(F.col("chip_geom"), F.col("lon"), F.col("lat")))
     hits = hits.drop("cellid", "core", "chip_geom")

@@ -96,6 +96,29 @@ def overwrite_table(df: DataFrame, name: str) -> DataFrame:
     return spark.table(quote_name(name))
 
 
+def note_source(spark: SparkSession, name: str, data_dir: str) -> None:
+    """Record the folder that a table was built from."""
+    folder = data_dir.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET TBLPROPERTIES ('built.from' = '{folder}')")
+
+
+def built_from(spark: SparkSession, name: str, data_dir: str) -> bool:
+    """Whether table ``name`` exists and was built from ``data_dir``."""
+    if not spark.catalog.tableExists(name):
+        return False
+    return any(r["value"] == data_dir for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").where("key = 'built.from'").collect())
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared work folder and return it read back.
+
+    This cuts the lineage: later steps, and executors that replace lost ones, read the files, whose size Spark
+    knows when it plans a join."""
+    path = new_output_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
 
