@@ -8,17 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.session import new_output_dir, ship_package
+from geoweave.session import ship_package, stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared work folder and return it read back.
-
-    This cuts the lineage: later steps, and executors that replace lost ones, read the files."""
-    spark = df.sparkSession
-    path = new_output_dir(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["BatchWriter", "by_batch", "lookup", "rows_of", "stored", "text_bytes"]
 
 
 def by_batch(df: DataFrame, function: Callable, schema: str) -> DataFrame:
