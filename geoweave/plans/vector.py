@@ -282,7 +282,7 @@ def address_flood_pairs(addresses: DataFrame, fl_good: DataFrame) -> DataFrame:
     # the chips are cut once and stored, so Spark knows their size: small ones go to every task, larger ones are
     # shuffled with the addresses, where adaptive execution splits hot cells
     side = stored(chips.withColumnRenamed("ufi", "flood_ufi"), "flood-chips")
-    hits = addresses.join(side, addresses["h3"] == chips["cellid"]).where(
+    hits = addresses.join(side, addresses["h3"] == side["cellid"]).where(
         F.col("core") | G.contains_point(F.col("chip_geom"), F.col("lon"), F.col("lat")))
     hits = hits.drop("cellid", "core", "chip_geom")
     return _expand(hits.join(_flood_attrs(uniq), "flood_ufi"))
