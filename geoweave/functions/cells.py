@@ -65,10 +65,6 @@ def to_string(cell: Column) -> Column:
     return F.lower(F.hex(cell))
 
 
-def from_string(text: Column) -> Column:
-    return F.conv(text, 16, 10).cast("bigint")
-
-
 _VERTEX_T = pa.struct([("x", pa.float64()), ("y", pa.float64())])
 _GEOM_T = pa.struct([
     ("kind", pa.string()), ("srid", pa.int32()),

@@ -200,11 +200,6 @@ def bounds_struct(g: Column) -> Column:
         F.greatest(acc["e"], v["x"]).alias("e"), F.greatest(acc["n"], v["y"]).alias("n")))
 
 
-def bounds(g: Column) -> tuple[Column, Column, Column, Column]:
-    b = bounds_struct(g)
-    return b["w"], b["s"], b["e"], b["n"]
-
-
 # --- text output ---------------------------------------------------------------------------------------------
 
 _WKT_KW = {v: k for k, v in KINDS.items()}

@@ -1,541 +1,351 @@
-"""Vectorised H3 hexagonal grid arithmetic (NumPy), following the published H3 definition.
+"""H3 cell ids, centres and outlines of whole Arrow batches, in NumPy.
 
-This module is the per-batch helper behind the Spark cell functions in :mod:`geoweave.functions.cells`.
-It works on NumPy arrays of whole Arrow batches, never row by row.
-
-Grid model (public H3 specification):
-
-* an icosahedron in the Dymaxion orientation; every face carries a gnomonic projection centred on the face;
-* resolution 0 is a Class II hexagon grid on each face, scaled by ``RES0_U_GNOMONIC``; every finer resolution
-  divides the unit by sqrt(7), odd resolutions (Class III) are also rotated by asin(sqrt(3/28));
-* a cell id is mode 1, a 4-bit resolution, a 7-bit base cell and fifteen 3-bit digits (unused digits are 7).
-
-Only the per-face constants and the base-cell home table are stated; the 20 x 3 x 3 x 3 lookup from a face
-position to its base cell and rotation is derived from the geometry at import time.
+The grid is built from its definition.  An icosahedron touches the sphere at its twenty face centres.  Each face's
+plane carries a triangular lattice whose points are numbers a + b w, with whole a, b and w the cube root of one, and a
+cell is what lies nearest to its point.  A finer resolution divides the plane by a lattice number of norm seven, so a
+parent is a rounded quotient and its child's digit the remainder.  Lattices of neighbouring faces match along their
+edge, so a position beyond an edge is unfolded onto the next face by a turn and a shift.
 """
 
 from __future__ import annotations
 
 import functools
-import math
+from types import SimpleNamespace
 
 import numpy as np
 
-# --- published constants -------------------------------------------------------------------------------------
-
-M_SQRT7 = math.sqrt(7.0)
-M_SIN60 = math.sqrt(3.0) / 2.0
-M_SQRT3_2 = M_SIN60
-# scaling of the resolution-0 hexagon unit on the gnomonic plane
-RES0_U_GNOMONIC = 0.38196601125010500003
-# rotation between Class II and Class III grids, asin(sqrt(3/28))
-M_AP7_ROT_RADS = 0.333473172251832115336090755351601070065900389
-EPSILON = 0.0000000000000001
-MAX_FACE_COORD = 2
-NUM_BASE_CELLS = 122
 MAX_RES = 15
-
-# Icosahedron face centres, (latitude, longitude) in radians, faces 0 to 19.
-FACE_CENTER_GEO = np.array([
-    (0.803582649718989942, 1.248397419617396099),
-    (1.307747883455638156, 2.536945009877921159),
-    (1.054751253523952054, -1.347517358900396623),
-    (0.600191595538186799, -0.450603909469755746),
-    (0.491715428198773866, 0.401988202911306943),
-    (0.172745327415618701, 1.678146885280433686),
-    (0.605929321571350690, 2.953923329812411617),
-    (0.427370518328979641, -1.888876200336285401),
-    (-0.079066118549212831, -0.733429513380867741),
-    (-0.230961644455383637, 0.506495587332349035),
-    (0.079066118549212831, 2.408163140208925497),
-    (0.230961644455383637, -2.635097066257444203),
-    (-0.172745327415618701, -1.463445768309359553),
-    (-0.605929321571350690, -0.187669323777381622),
-    (-0.427370518328979641, 1.252716453253507838),
-    (-0.600191595538186799, 2.690988744120037492),
-    (-0.491715428198773866, -2.739604450678486295),
-    (-0.803582649718989942, -1.893195233972397139),
-    (-1.307747883455638156, -0.604647643711872080),
-    (-1.054751253523952054, 1.794075294689396615),
+#: Distance of neighbouring lattice points at resolution 0 on a face's plane; the sphere's radius is 1.
+SPACING = 0.381966011250105
+#: Latitude and longitude of the face centres, and the clockwise angle from north to the first lattice axis; radians.
+FACES = np.array([
+    (0.803582649718989942, 1.248397419617396099, 5.619958268523939882),
+    (1.307747883455638156, 2.536945009877921159, 5.760339081714187279),
+    (1.054751253523952054, -1.347517358900396623, 0.780213654393430055),
+    (0.600191595538186799, -0.450603909469755746, 0.430469363979999913),
+    (0.491715428198773866, 0.401988202911306943, 6.130269123335111400),
+    (0.172745327415618701, 1.678146885280433686, 2.692877706530642877),
+    (0.605929321571350690, 2.953923329812411617, 2.982963003477243874),
+    (0.427370518328979641, -1.888876200336285401, 3.532912002790141181),
+    (-0.079066118549212831, -0.733429513380867741, 3.494305004259568154),
+    (-0.230961644455383637, 0.506495587332349035, 3.003214169499538391),
+    (0.079066118549212831, 2.408163140208925497, 5.930472956509811562),
+    (0.230961644455383637, -2.635097066257444203, 0.138378484090254847),
+    (-0.172745327415618701, -1.463445768309359553, 0.448714947059150361),
+    (-0.605929321571350690, -0.187669323777381622, 0.158629650112549365),
+    (-0.427370518328979641, 1.252716453253507838, 5.891865957979238535),
+    (-0.600191595538186799, 2.690988744120037492, 2.711123289609793325),
+    (-0.491715428198773866, -2.739604450678486295, 3.294508837434268316),
+    (-0.803582649718989942, -1.893195233972397139, 3.804819692245439833),
+    (-1.307747883455638156, -0.604647643711872080, 3.664438879055192436),
+    (-1.054751253523952054, 1.794075294689396615, 2.361378999196363184),
 ])
+#: Home faces of the base cells that lie on several faces.  Base cells are numbered from north to south.
+HOMES = {1: 2, 4: 0, 5: 1, 11: 1, 13: 3, 14: 11, 19: 2, 22: 0, 24: 10, 28: 4, 30: 0, 35: 11, 38: 12, 39: 6, 40: 7, 43: 3,
+         49: 14, 52: 10, 53: 4, 54: 12, 58: 13, 63: 6, 67: 5, 68: 16, 69: 8, 72: 7, 78: 15, 81: 14, 82: 13, 83: 5, 86: 9,
+         91: 17, 93: 16, 97: 8, 99: 17, 102: 19, 107: 9, 108: 15, 110: 18, 116: 18, 117: 19, 120: 19}
+
+W = np.exp(2j * np.pi / 3)
+SIXTH = np.exp(1j * np.pi / 3)
+#: Lattice numbers of norm seven that lead to an even and to an odd resolution.
+REFINE = ((3, 1), (2, -1))
+#: Digits in counter-clockwise order from the first axis; digit 0 is the centre.
+AROUND = (4, 6, 2, 3, 1, 5)
+#: The digit that a pentagon lacks: its cells are one sixth short of a full turn.
+MISSING = 1
+OUTWARD = -W ** np.arange(3)
+CORNERS = SIXTH ** (np.arange(6) + 0.5) / np.sqrt(3)
+
+
+def times(z: np.ndarray, m: tuple[int, int]) -> np.ndarray:
+    """The product of lattice numbers, given as their whole parts (a, b)."""
+    a, b = z[..., 0], z[..., 1]
+    return np.stack([a * m[0] - b * m[1], a * m[1] + b * m[0] - b * m[1]], -1)
+
+
+def number(z: np.ndarray) -> np.ndarray:
+    return z[..., 0] + z[..., 1] * W
+
+
+def nearest(z: np.ndarray) -> np.ndarray:
+    """The lattice number nearest to each point: one of the four around it."""
+    b = z.imag / W.imag
+    low = np.floor(np.stack([z.real + b / 2, b], -1)).astype(np.int64)
+    around = low[..., None, :] + np.array([(0, 0), (1, 0), (0, 1), (1, 1)])
+    best = np.abs(number(around) - z[..., None]).argmin(-1)
+    return np.take_along_axis(around, best[..., None, None], -2)[..., 0, :]
+
+
+def refinement(res: int) -> complex:
+    """What multiplies a position on the plane when going from resolution 0 to ``res``."""
+    return complex(np.prod([number(np.array(REFINE[r % 2])) for r in range(1, res + 1)]))
+
+
+def directions() -> tuple[np.ndarray, np.ndarray]:
+    """The lattice number of each digit, and each digit after a number of counter-clockwise sixths of a turn."""
+    steps, turned = np.zeros((8, 2), np.int64), np.zeros((8, 6), np.int64)
+    for i, digit in enumerate(AROUND):
+        steps[digit] = nearest(SIXTH ** i)
+        turned[digit] = np.roll(AROUND, -i)
+    return steps, turned
+
+
+STEPS, TURNED = directions()
+DIGITS = np.zeros((3, 3), np.int64)
+DIGITS[tuple(STEPS[:7].T + 1)] = np.arange(7)
 
-# Azimuth (radians, clockwise from north) of each face's Class II i-axis, faces 0 to 19; the j and k axes
-# follow at -120 and -240 degrees.
-FACE_AXIS_AZ_I = np.array([
-    5.619958268523939882, 5.760339081714187279, 0.780213654393430055, 0.430469363979999913,
-    6.130269123335111400, 2.692877706530642877, 2.982963003477243874, 3.532912002790141181,
-    3.494305004259568154, 3.003214169499538391, 5.930472956509811562, 0.138378484090254847,
-    0.448714947059150361, 0.158629650112549365, 5.891865957979238535, 2.711123289609793325,
-    3.294508837434268316, 3.804819692245439833, 3.664438879055192436, 2.361378999196363184,
-])
 
-# Base cells 0 to 121: home face and home i, j, k position on that face.
-BASE_CELL_HOME = [
-    (1, 1, 0, 0), (2, 1, 1, 0), (1, 0, 0, 0), (2, 1, 0, 0), (0, 2, 0, 0), (1, 1, 1, 0), (1, 0, 0, 1),
-    (2, 0, 0, 0), (0, 1, 0, 0), (2, 0, 1, 0), (1, 0, 1, 0), (1, 0, 1, 1), (3, 1, 0, 0), (3, 1, 1, 0),
-    (11, 2, 0, 0), (4, 1, 0, 0), (0, 0, 0, 0), (6, 0, 1, 0), (0, 0, 0, 1), (2, 0, 1, 1), (7, 0, 0, 1),
-    (2, 0, 0, 1), (0, 1, 1, 0), (6, 0, 0, 1), (10, 2, 0, 0), (6, 0, 0, 0), (3, 0, 0, 0), (11, 1, 0, 0),
-    (4, 1, 1, 0), (3, 0, 1, 0), (0, 0, 1, 1), (4, 0, 0, 0), (5, 0, 1, 0), (0, 0, 1, 0), (7, 0, 1, 0),
-    (11, 1, 1, 0), (7, 0, 0, 0), (10, 1, 0, 0), (12, 2, 0, 0), (6, 1, 0, 1), (7, 1, 0, 1), (4, 0, 0, 1),
-    (3, 0, 0, 1), (3, 0, 1, 1), (4, 0, 1, 0), (6, 1, 0, 0), (11, 0, 0, 0), (8, 0, 0, 1), (5, 0, 0, 1),
-    (14, 2, 0, 0), (5, 0, 0, 0), (12, 1, 0, 0), (10, 1, 1, 0), (4, 0, 1, 1), (12, 1, 1, 0), (7, 1, 0, 0),
-    (11, 0, 1, 0), (10, 0, 0, 0), (13, 2, 0, 0), (10, 0, 0, 1), (11, 0, 0, 1), (9, 0, 1, 0), (8, 0, 1, 0),
-    (6, 2, 0, 0), (8, 0, 0, 0), (9, 0, 0, 1), (14, 1, 0, 0), (5, 1, 0, 1), (16, 0, 1, 1), (8, 1, 0, 1),
-    (5, 1, 0, 0), (12, 0, 0, 0), (7, 2, 0, 0), (12, 0, 1, 0), (10, 0, 1, 0), (9, 0, 0, 0), (13, 1, 0, 0),
-    (16, 0, 0, 1), (15, 0, 1, 1), (15, 0, 1, 0), (16, 0, 1, 0), (14, 1, 1, 0), (13, 1, 1, 0), (5, 2, 0, 0),
-    (8, 1, 0, 0), (14, 0, 0, 0), (9, 1, 0, 1), (14, 0, 0, 1), (17, 0, 0, 1), (12, 0, 0, 1), (16, 0, 0, 0),
-    (17, 0, 1, 1), (15, 0, 0, 1), (16, 1, 0, 1), (9, 1, 0, 0), (15, 0, 0, 0), (13, 0, 0, 0), (8, 2, 0, 0),
-    (13, 0, 1, 0), (17, 1, 0, 1), (19, 0, 1, 0), (14, 0, 1, 0), (19, 0, 1, 1), (17, 0, 1, 0), (13, 0, 0, 1),
-    (17, 0, 0, 0), (16, 1, 0, 0), (9, 2, 0, 0), (15, 1, 0, 1), (15, 1, 0, 0), (18, 0, 1, 1), (18, 0, 0, 1),
-    (19, 0, 0, 1), (17, 1, 0, 0), (19, 0, 0, 0), (18, 0, 1, 0), (18, 1, 0, 1), (19, 2, 0, 0), (19, 1, 0, 0),
-    (18, 0, 0, 0), (19, 1, 0, 1), (18, 1, 0, 0),
-]
+def on_sphere(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], -1)
 
-# Pentagon base cells and the two faces on which each is offset clockwise (-1: none).
-PENTAGON_CW_OFFSET = {
-    4: (-1, -1), 14: (2, 6), 24: (1, 5), 38: (3, 7), 49: (0, 9), 58: (4, 8),
-    63: (11, 15), 72: (12, 16), 83: (10, 19), 97: (13, 17), 107: (14, 18), 117: (-1, -1),
-}
 
-# Digits: 0 centre, 1 K, 2 J, 3 JK, 4 I, 5 IK, 6 IJ, 7 invalid.
-UNIT_VECS = np.array([(0, 0, 0), (0, 0, 1), (0, 1, 0), (0, 1, 1), (1, 0, 0), (1, 0, 1), (1, 1, 0)])
-ROT60_CCW = np.array([0, 5, 3, 1, 6, 4, 2, 7])
-ROT60_CW = np.array([0, 3, 6, 2, 5, 1, 4, 7])
+def axes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centre, first axis and the direction a quarter turn further of every face, as vectors."""
+    lat, lon, angle = FACES.T
+    centre = on_sphere(lat, lon)
+    north, east = on_sphere(lat + np.pi / 2, lon), on_sphere(0 * lat, lon + np.pi / 2)
+    first = north * np.cos(angle)[:, None] + east * np.sin(angle)[:, None]
+    return centre, first, np.cross(centre, first)
 
-# Origin-centred hexagon vertices on the aperture-3 substrate grid, counter-clockwise from the i-axis.
-VERTS_CII = np.array([(2, 1, 0), (1, 2, 0), (0, 2, 1), (0, 1, 2), (1, 0, 2), (2, 0, 1)])
-VERTS_CIII = np.array([(5, 4, 0), (1, 5, 0), (0, 5, 4), (0, 1, 5), (4, 0, 5), (5, 0, 1)])
 
+CENTRE, FIRST, SECOND = axes()
 
-def _face_points() -> np.ndarray:
-    lat, lon = FACE_CENTER_GEO[:, 0], FACE_CENTER_GEO[:, 1]
-    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
 
+def to_plane(points: np.ndarray, face: np.ndarray) -> np.ndarray:
+    """Positions on a face's plane, in lattice units of resolution 0, of points on the sphere."""
+    x, y, depth = ((points * axis[face]).sum(-1) for axis in (FIRST, SECOND, CENTRE))
+    return (x + 1j * y) / depth / SPACING
 
-FACE_CENTER_POINT = _face_points()
-PENTAGONS = np.zeros(NUM_BASE_CELLS, dtype=bool)
-PENTAGONS[list(PENTAGON_CW_OFFSET)] = True
 
+def to_sphere(z: np.ndarray, face: np.ndarray) -> np.ndarray:
+    z = np.asarray(z)[..., None] * SPACING
+    points = CENTRE[face] + z.real * FIRST[face] + z.imag * SECOND[face]
+    return points / np.linalg.norm(points, axis=-1, keepdims=True)
 
-def _pos_angle(a):
-    a = np.where(a < 0.0, a + 2.0 * np.pi, a)
-    return np.where(a >= 2.0 * np.pi, a - 2.0 * np.pi, a)
 
+def degrees(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    x, y, z = np.moveaxis(points, -1, 0)
+    return np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x))
 
-def is_class_iii(res):
-    return (np.asarray(res) % 2) == 1
 
+def unfolding() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each face and edge: the face beyond, and the turn and shift that carry positions onto its plane."""
+    beyond, turn, shift = np.zeros((20, 3), np.int64), np.zeros((20, 3), complex), np.zeros((20, 3), complex)
+    for face in range(20):
+        for edge in range(3):
+            ends = 2 * W ** np.array([edge + 1, edge + 2])
+            points = to_sphere(ends, np.array([face, face]))
+            # the two faces at an edge are those with their centres nearest to its middle
+            other = [f for f in np.argsort(-CENTRE @ points.sum(0))[:2] if f != face][0]
+            there = to_plane(points, np.array([other, other]))
+            beyond[face, edge] = other
+            turn[face, edge] = (there[0] - there[1]) / (ends[0] - ends[1])
+            shift[face, edge] = there[0] - turn[face, edge] * ends[0]
+    return beyond, turn, shift
 
-# --- IJK coordinate helpers (arrays of shape (n, 3), int64) -------------------------------------------------
 
-def ijk_normalize(c: np.ndarray) -> np.ndarray:
-    c = c.copy()
-    for a in range(3):
-        neg = c[:, a] < 0
-        if neg.any():
-            for b in range(3):
-                if b != a:
-                    c[neg, b] -= c[neg, a]
-            c[neg, a] = 0
-    m = c.min(axis=1, keepdims=True)
-    return c - m
-
-
-def _lround(x):
-    # C lround: half away from zero
-    return np.where(x >= 0, np.floor(x + 0.5), np.ceil(x - 0.5)).astype(np.int64)
-
-
-def up_ap7(c):
-    i = c[:, 0] - c[:, 2]
-    j = c[:, 1] - c[:, 2]
-    out = np.stack([_lround((3 * i - j) / 7.0), _lround((i + 2 * j) / 7.0), np.zeros_like(i)], axis=1)
-    return ijk_normalize(out)
-
-
-def up_ap7r(c):
-    i = c[:, 0] - c[:, 2]
-    j = c[:, 1] - c[:, 2]
-    out = np.stack([_lround((2 * i + j) / 7.0), _lround((3 * j - i) / 7.0), np.zeros_like(i)], axis=1)
-    return ijk_normalize(out)
-
-
-def _down(c, iv, jv, kv):
-    out = c[:, 0:1] * np.array(iv) + c[:, 1:2] * np.array(jv) + c[:, 2:3] * np.array(kv)
-    return ijk_normalize(out)
-
-
-def down_ap7(c):
-    return _down(c, (3, 0, 1), (1, 3, 0), (0, 1, 3))
-
-
-def down_ap7r(c):
-    return _down(c, (3, 1, 0), (0, 3, 1), (1, 0, 3))
-
-
-def down_ap3(c):
-    return _down(c, (2, 0, 1), (1, 2, 0), (0, 1, 2))
-
-
-def down_ap3r(c):
-    return _down(c, (2, 1, 0), (0, 2, 1), (1, 0, 2))
-
-
-def unit_to_digit(c):
-    c = ijk_normalize(c)
-    code = c[:, 0] * 4 + c[:, 1] * 2 + c[:, 2]
-    lut = np.full(8, 7, dtype=np.int64)
-    for d, v in enumerate(UNIT_VECS):
-        lut[v[0] * 4 + v[1] * 2 + v[2]] = d
-    bad = (c > 1).any(axis=1)
-    return np.where(bad, 7, lut[np.clip(code, 0, 7)])
-
-
-def rotate_ijk_ccw(c):
-    # i -> ij, j -> jk, k -> ik
-    out = c[:, 0:1] * np.array((1, 1, 0)) + c[:, 1:2] * np.array((0, 1, 1)) + c[:, 2:3] * np.array((1, 0, 1))
-    return ijk_normalize(out)
-
-
-def rotate_ijk_cw(c):
-    # i -> ik, j -> ij, k -> jk
-    out = c[:, 0:1] * np.array((1, 0, 1)) + c[:, 1:2] * np.array((1, 1, 0)) + c[:, 2:3] * np.array((0, 1, 1))
-    return ijk_normalize(out)
-
-
-def ijk_to_hex2d(c):
-    i = (c[:, 0] - c[:, 2]).astype(np.float64)
-    j = (c[:, 1] - c[:, 2]).astype(np.float64)
-    return i - 0.5 * j, j * M_SQRT3_2
-
-
-def hex2d_to_ijk(x, y):
-    """Round points of the hex plane to the containing hexagon's i, j, k coordinates."""
-    a1 = np.abs(x)
-    a2 = np.abs(y)
-    x2 = a2 / M_SIN60
-    x1 = a1 + x2 / 2.0
-    m1 = np.floor(x1).astype(np.int64)
-    m2 = np.floor(x2).astype(np.int64)
-    r1 = x1 - m1
-    r2 = x2 - m2
-
-    i = np.empty_like(m1)
-    j = np.empty_like(m2)
-    lo = r1 < 0.5
-    # r1 < 1/3
-    c = lo & (r1 < 1.0 / 3.0)
-    s = r2 < (1.0 + r1) / 2.0
-    i[c] = m1[c]
-    j[c] = np.where(s[c], m2[c], m2[c] + 1)
-    # 1/3 <= r1 < 1/2
-    c = lo & ~(r1 < 1.0 / 3.0)
-    j[c] = np.where(r2[c] < (1.0 - r1[c]), m2[c], m2[c] + 1)
-    take = ((1.0 - r1) <= r2) & (r2 < (2.0 * r1))
-    i[c] = np.where(take[c], m1[c] + 1, m1[c])
-    # 1/2 <= r1 < 2/3
-    c = ~lo & (r1 < 2.0 / 3.0)
-    j[c] = np.where(r2[c] < (1.0 - r1[c]), m2[c], m2[c] + 1)
-    keep = ((2.0 * r1 - 1.0) < r2) & (r2 < (1.0 - r1))
-    i[c] = np.where(keep[c], m1[c], m1[c] + 1)
-    # r1 >= 2/3
-    c = ~lo & ~(r1 < 2.0 / 3.0)
-    i[c] = m1[c] + 1
-    j[c] = np.where(r2[c] < (r1[c] / 2.0), m2[c], m2[c] + 1)
-
-    # fold across the axes if necessary
-    negx = x < 0.0
-    even = (j % 2) == 0
-    axis_e = j // 2
-    axis_o = (j + 1) // 2
-    i = np.where(negx & even, i - 2 * (i - axis_e), i)
-    i = np.where(negx & ~even, i - (2 * (i - axis_o) + 1), i)
-    negy = y < 0.0
-    i = np.where(negy, i - (2 * j + 1) // 2, i)
-    j = np.where(negy, -j, j)
-    return ijk_normalize(np.stack([i, j, np.zeros_like(i)], axis=1))
-
-
-# --- sphere <-> face plane ----------------------------------------------------------------------------------
-
-def geo_to_face_hex2d(lat, lon, res, face=None):
-    """Nearest face (unless given) and the point's position on that face's hex plane at ``res``."""
-    cl = np.cos(lat)
-    p = np.stack([cl * np.cos(lon), cl * np.sin(lon), np.sin(lat)], axis=1)
-    d2 = ((p[:, None, :] - FACE_CENTER_POINT[None, :, :]) ** 2).sum(axis=2)
-    if face is None:
-        face = np.argmin(d2, axis=1)
-    sqd = d2[np.arange(len(lat)), face]
-    r = np.arccos(np.clip(1.0 - sqd / 2.0, -1.0, 1.0))
-    flat, flon = FACE_CENTER_GEO[face, 0], FACE_CENTER_GEO[face, 1]
-    az = np.arctan2(np.cos(lat) * np.sin(lon - flon),
-                    np.cos(flat) * np.sin(lat) - np.sin(flat) * np.cos(lat) * np.cos(lon - flon))
-    theta = _pos_angle(FACE_AXIS_AZ_I[face] - _pos_angle(az))
-    if res % 2 == 1:
-        theta = _pos_angle(theta - M_AP7_ROT_RADS)
-    rr = np.tan(r) / RES0_U_GNOMONIC * (M_SQRT7 ** res)
-    x = rr * np.cos(theta)
-    y = rr * np.sin(theta)
-    tiny = r < EPSILON
-    return face, np.where(tiny, 0.0, x), np.where(tiny, 0.0, y)
-
-
-def hex2d_to_geo(x, y, face, res, substrate=False):
-    """Point of a face's hex plane back to (lat, lon) radians."""
-    r = np.hypot(x, y)
-    theta = np.arctan2(y, x)
-    r = r / (M_SQRT7 ** res)
-    if substrate:
-        r = r / 3.0
-        if res % 2 == 1:
-            r = r / M_SQRT7
-    r = np.arctan(r * RES0_U_GNOMONIC)
-    if not substrate and res % 2 == 1:
-        theta = _pos_angle(theta + M_AP7_ROT_RADS)
-    az = _pos_angle(FACE_AXIS_AZ_I[face] - theta)
-    flat, flon = FACE_CENTER_GEO[face, 0], FACE_CENTER_GEO[face, 1]
-    sinlat = np.clip(np.sin(flat) * np.cos(r) + np.cos(flat) * np.sin(r) * np.cos(az), -1.0, 1.0)
-    lat = np.arcsin(sinlat)
-    sinlon = np.sin(az) * np.sin(r) / np.cos(lat)
-    coslon = (np.cos(r) - np.sin(flat) * np.sin(lat)) / np.cos(flat) / np.cos(lat)
-    lon = flon + np.arctan2(np.clip(sinlon, -1, 1), np.clip(coslon, -1, 1))
-    lon = np.where(lon > np.pi, lon - 2 * np.pi, lon)
-    lon = np.where(lon < -np.pi, lon + 2 * np.pi, lon)
-    small = r < EPSILON
-    return np.where(small, flat, lat), np.where(small, flon, lon)
-
-
-# --- derived lookup: face position -> (base cell, ccw rotations) -------------------------------------------
-
-def _unit(lat, lon):
-    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
+BEYOND, TURN, SHIFT = unfolding()
+
+
+def sixths(turn: complex) -> int:
+    return round(np.angle(turn) / (np.pi / 3)) % 6
 
 
 @functools.lru_cache(maxsize=1)
-def _tables():
-    """Derive base-cell centres and the face-position lookup from the stated constants."""
-    home = np.array(BASE_CELL_HOME, dtype=np.int64)
-    hface = home[:, 0]
-    hijk = home[:, 1:4]
-    hx, hy = ijk_to_hex2d(hijk)
-    clat, clon = hex2d_to_geo(hx, hy, hface, 0)
-    centers = _unit(clat, clon)
-
-    fijk_bc = np.full((20, 3, 3, 3), -1, dtype=np.int64)
-    fijk_rot = np.zeros((20, 3, 3, 3), dtype=np.int64)
-    for f in range(20):
-        for i in range(3):
-            for j in range(3):
-                for k in range(3):
-                    c = ijk_normalize(np.array([[i, j, k]]))
-                    x, y = ijk_to_hex2d(c)
-                    lat, lon = hex2d_to_geo(x, y, np.array([f]), 0)
-                    u = _unit(lat, lon)[0]
-                    bc = int(np.argmax(centers @ u))
-                    fijk_bc[f, i, j, k] = bc
-                    # rotation: direction of this face's i-axis at the cell, seen on the home face plane
-                    step = 0.05
-                    lat2, lon2 = hex2d_to_geo(x + step, y, np.array([f]), 0)
-                    hf = hface[bc]
-                    _, ax, ay = geo_to_face_hex2d(lat, lon, 0, face=np.array([hf]))
-                    _, bx, by = geo_to_face_hex2d(lat2, lon2, 0, face=np.array([hf]))
-                    ang = math.atan2(by[0] - ay[0], bx[0] - ax[0])
-                    fijk_rot[f, i, j, k] = int(round(ang / (math.pi / 3.0))) % 6
-    return hface, hijk, fijk_bc, fijk_rot
-
-
-# --- index packing -------------------------------------------------------------------------------------------
-
-H3_INIT = np.int64(35184372088831)  # all fifteen digits set to 7
-MODE_CELL = np.int64(1) << np.int64(59)
-
-
-def _pack(res, base_cell, digits):
-    """digits: (n, res) array of digits for resolutions 1..res."""
-    h = np.full(len(base_cell), H3_INIT, dtype=np.int64) | MODE_CELL
-    h |= np.int64(res) << np.int64(52)
-    h |= base_cell.astype(np.int64) << np.int64(45)
-    for r in range(1, res + 1):
-        shift = np.int64(3 * (MAX_RES - r))
-        h &= ~(np.int64(7) << shift)
-        h |= digits[:, r - 1].astype(np.int64) << shift
-    return h
+def base_cells() -> SimpleNamespace:
+    """Home face and position of every base cell, and which cell each lattice point of each face belongs to.
+
+    ``cell``, ``turns`` and ``lap`` are indexed by face and position.  ``turns`` are the sixths that lead from
+    directions on that face to those on the home face.  The five faces around a pentagon follow clockwise from its home
+    face; ``lap`` counts them, and ``walks`` holds (face, corner, turn) for laps -1 to 5."""
+    places = np.array([0, *(k * W ** i for i in range(3) for k in (1, 2)), *(-W ** i for i in range(3))])
+    face, place = np.repeat(np.arange(20), len(places)), np.tile(places, 20)
+    height = to_sphere(place, face)[:, 2]
+    order = np.argsort(-height)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.cumsum(np.r_[0, -np.diff(height[order]) > 1e-6])
+    own = np.array([HOMES.get(int(r), f) == f for r, f in zip(rank, face, strict=True)])
+    home, position = np.zeros(122, np.int64), np.zeros((122, 2), np.int64)
+    home[rank[own]], position[rank[own]] = face[own], nearest(place[own])
+    pentagon = np.bincount(rank, minlength=122) == 5
+
+    cell, turns, lap = np.full((20, 5, 5), -1), np.zeros((20, 5, 5), np.int64), np.zeros((20, 5, 5), np.int64)
+    walks = {}
+
+    def enter(number_: int, at_face: int, at: complex, turn: complex, laps: int = 0) -> None:
+        a, b = nearest(np.array(at)) + 2
+        if 0 <= a < 5 and 0 <= b < 5:
+            cell[at_face, a, b], turns[at_face, a, b], lap[at_face, a, b] = number_, -sixths(turn) % 6, laps
+
+    def cross(at_face: int, corner: complex, turn: complex, side: int) -> tuple[int, complex, complex]:
+        edge = (round(np.angle(corner) / (2 * np.pi / 3)) + side) % 3
+        return (int(BEYOND[at_face, edge]), TURN[at_face, edge] * corner + SHIFT[at_face, edge], turn * TURN[at_face, edge])
+
+    for n in range(122):
+        f, z = int(home[n]), complex(number(position[n]))
+        if pentagon[n]:
+            walk = [(f, z, 1 + 0j)]
+            for _ in range(5):
+                walk.append(cross(*walk[-1], 2))
+            for laps, step in enumerate(walk[:5]):
+                enter(n, *step, laps)
+            walks[n] = [cross(f, z, 1 + 0j, 1), *walk]
+        else:
+            enter(n, f, z, 1)
+            for edge in range(3):
+                enter(n, int(BEYOND[f, edge]), TURN[f, edge] * z + SHIFT[f, edge], TURN[f, edge])
+    return SimpleNamespace(home=home, position=position, pentagon=pentagon, cell=cell, turns=turns, lap=lap, walks=walks)
 
 
-def get_resolution(h):
-    return ((h >> np.int64(52)) & np.int64(15)).astype(np.int64)
+# An id holds, from the top: mode 1, the resolution, the base cell and fifteen digits, 7 where unused.
 
+def pack(base: np.ndarray, digits: np.ndarray) -> np.ndarray:
+    res = digits.shape[1]
+    ids = np.full(len(base), 1 << 59 | res << 52 | (1 << 3 * (MAX_RES - res)) - 1, np.int64) | base << 45
+    for r in range(res):
+        ids |= digits[:, r] << 3 * (MAX_RES - 1 - r)
+    return ids
 
-def get_base_cell(h):
-    return ((h >> np.int64(45)) & np.int64(127)).astype(np.int64)
 
+def get_resolution(cells: np.ndarray) -> np.ndarray:
+    return cells >> 52 & 15
 
-def get_digits(h, res):
-    out = np.empty((len(h), res), dtype=np.int64)
-    for r in range(1, res + 1):
-        out[:, r - 1] = (h >> np.int64(3 * (MAX_RES - r))) & np.int64(7)
-    return out
+
+def get_base_cell(cells: np.ndarray) -> np.ndarray:
+    return cells >> 45 & 127
+
+
+def get_digits(cells: np.ndarray, res: int) -> np.ndarray:
+    return cells[:, None] >> 3 * (MAX_RES - 1 - np.arange(res)) & 7
 
 
-def _leading_nonzero(digits):
-    nz = digits != 0
-    first = np.argmax(nz, axis=1)
-    has = nz.any(axis=1)
-    return np.where(has, digits[np.arange(len(digits)), first] if digits.shape[1] else 0, 0)
-
-
-def _rotate_pent(d, ccw):
-    lut = ROT60_CCW if ccw else ROT60_CW
-    d = d.copy()
-    found_first = False
-    for r in range(len(d)):
-        d[r] = lut[d[r]]
-        if not found_first and d[r] != 0:
-            found_first = True
-            if d[r] == 1:
-                d = np.array([lut[v] for v in d])
-    return d
-
-
-def geo_to_cell(lat_deg, lon_deg, res: int) -> np.ndarray:
-    """H3 cell ids (int64) of points given in degrees; NaN input gives -1."""
-    lat_deg = np.asarray(lat_deg, dtype=np.float64)
-    lon_deg = np.asarray(lon_deg, dtype=np.float64)
-    n = len(lat_deg)
-    out = np.full(n, -1, dtype=np.int64)
-    ok = np.isfinite(lat_deg) & np.isfinite(lon_deg)
-    if not ok.any():
+def leading(digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first digit of each row that isn't 0, and its resolution; both 0 if there is none."""
+    at = (digits != 0).argmax(1) if digits.shape[1] else np.zeros(len(digits), np.int64)
+    first = digits[np.arange(len(digits)), at] if digits.shape[1] else at
+    return first, np.where(first > 0, at + 1, 0)
+
+
+def geo_to_cell(lat, lon, res: int) -> np.ndarray:
+    """Cell ids (int64) of points given in degrees; -1 where a coordinate isn't finite."""
+    lat, lon = np.asarray(lat, float), np.asarray(lon, float)
+    out = np.full(len(lat), -1, np.int64)
+    known = np.isfinite(lat) & np.isfinite(lon)
+    if not known.any():
         return out
-    lat = np.radians(lat_deg[ok])
-    lon = np.radians(lon_deg[ok])
-    face, x, y = geo_to_face_hex2d(lat, lon, res)
-    ijk = hex2d_to_ijk(x, y)
-    digits = np.zeros((len(lat), res), dtype=np.int64)
-    for r in range(res - 1, -1, -1):
-        last = ijk
-        if (r + 1) % 2 == 1:
-            ijk = up_ap7(ijk)
-            center = down_ap7(ijk)
-        else:
-            ijk = up_ap7r(ijk)
-            center = down_ap7r(ijk)
-        digits[:, r] = unit_to_digit(last - center)
-    _, _, fijk_bc, fijk_rot = _tables()
-    inrange = (ijk <= MAX_FACE_COORD).all(axis=1)
-    ii, jj, kk = (np.clip(ijk[:, a], 0, 2) for a in range(3))
-    bc = fijk_bc[face, ii, jj, kk]
-    rot = fijk_rot[face, ii, jj, kk]
-    pent = PENTAGONS[bc]
-    # hexagon base cells: rotate all digits ccw ``rot`` times
-    for _ in range(5):
-        need = (rot > 0) & ~pent
-        if not need.any():
-            break
-        digits[need] = ROT60_CCW[digits[need]]
-        rot = np.where(need, rot - 1, rot)
-    for idx in np.nonzero(pent)[0]:
-        d = digits[idx]
-        b = int(bc[idx])
-        if res > 0 and _leading_nonzero(d[None, :])[0] == 1:
-            cw = face[idx] in PENTAGON_CW_OFFSET[b]
-            d = _rotate_pent(d, ccw=not cw)
-        for _ in range(int(rot[idx])):
-            d = _rotate_pent(d, ccw=True)
-        digits[idx] = d
-    h = _pack(res, bc, digits)
-    h = np.where(inrange, h, -1)
-    out[np.nonzero(ok)[0]] = h
+    grid, points = base_cells(), on_sphere(np.radians(lat[known]), np.radians(lon[known]))
+    face = (points @ CENTRE.T).argmax(1)
+    z = nearest(to_plane(points, face) * refinement(res))
+    digits = np.zeros((len(z), res), np.int64)
+    for r in range(res, 0, -1):
+        a, b = REFINE[r % 2]
+        parent = (times(z, (a - b, -b)) + 3) // 7
+        digits[:, r - 1] = DIGITS[tuple((z - times(parent, (a, b))).T + 1)]
+        z = parent
+    place = (face, *(z + 2).T)
+    base = grid.cell[place]
+    digits = TURNED[digits, grid.turns[place][:, None]]
+    # next to a pentagon's gap a cell can seem to lie in it; it belongs to the gap's other side
+    gap = np.flatnonzero(grid.pentagon[base] & (leading(digits)[0] == MISSING))
+    digits[gap] = TURNED[digits[gap], np.where(grid.lap[place][gap] == 0, 1, 5)[:, None]]
+    out[known] = pack(base, digits)
     return out
 
 
-def cell_to_face_ijk(h: np.ndarray):
-    """Face and i, j, k of cells on their home face, with the overage onto neighbouring faces resolved."""
-    hface, hijk, _, _ = _tables()
-    res_all = get_resolution(h)
-    faces = np.empty(len(h), dtype=np.int64)
-    coords = np.empty((len(h), 3), dtype=np.int64)
-    for res in np.unique(res_all):
-        sel = np.nonzero(res_all == res)[0]
-        hh = h[sel]
-        bc = get_base_cell(hh)
-        digits = get_digits(hh, int(res))
-        pent = PENTAGONS[bc]
-        if pent.any() and res > 0:
-            lead = _leading_nonzero(digits)
-            fix = pent & (lead == 5)
-            for q in np.nonzero(fix)[0]:
-                digits[q] = ROT60_CW[digits[q]]
-        ijk = hijk[bc].copy()
-        for r in range(1, int(res) + 1):
-            ijk = down_ap7(ijk) if r % 2 == 1 else down_ap7r(ijk)
-            ijk = ijk_normalize(ijk + UNIT_VECS[np.minimum(digits[:, r - 1], 6)])
-        faces[sel] = hface[bc]
-        coords[sel] = ijk
-    return faces, coords
-
-
-def cell_to_geo(h: np.ndarray):
-    """Cell centres as (lat, lon) in degrees."""
-    h = np.asarray(h, dtype=np.int64)
-    face, ijk = cell_to_face_ijk(h)
-    res_all = get_resolution(h)
-    lat = np.empty(len(h))
-    lon = np.empty(len(h))
-    for res in np.unique(res_all):
-        sel = np.nonzero(res_all == res)[0]
-        x, y = ijk_to_hex2d(ijk[sel])
-        la, lo = hex2d_to_geo(x, y, face[sel], int(res))
-        lat[sel] = la
-        lon[sel] = lo
-    return np.degrees(lat), np.degrees(lon)
-
-
-def cell_to_boundary(h: np.ndarray):
-    """Boundary vertices of each cell as a list of (n_i, 2) arrays of (lon, lat) degrees, open rings.
-
-    Cells are placed on their home face; vertices are taken in the H3 order (counter-clockwise from the
-    face's i-axis).  Cells whose vertices spill onto a neighbouring face are projected from the home face.
-    """
-    h = np.asarray(h, dtype=np.int64)
-    face, ijk = cell_to_face_ijk(h)
-    res_all = get_resolution(h)
-    out = [None] * len(h)
-    for res in np.unique(res_all):
-        sel = np.nonzero(res_all == res)[0]
-        c = down_ap3r(down_ap3(ijk[sel]))
-        adj = int(res)
-        verts = VERTS_CIII if res % 2 == 1 else VERTS_CII
-        if res % 2 == 1:
-            c = down_ap7r(c)
-            adj += 1
-        rings = np.empty((len(sel), 6, 2))
-        for v in range(6):
-            vv = ijk_normalize(c + verts[v])
-            x, y = ijk_to_hex2d(vv)
-            la, lo = hex2d_to_geo(x, y, face[sel], adj, substrate=True)
-            rings[:, v, 0] = np.degrees(lo)
-            rings[:, v, 1] = np.degrees(la)
-        for q, idx in enumerate(sel):
-            out[idx] = rings[q]
+def unfold(face: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Carry positions that lie beyond an edge of their face onto the next face."""
+    over = (z[..., None] * OUTWARD.conj()).real
+    edge = over.argmax(-1)
+    beyond = over.max(-1) > 1 + 1e-12
+    return np.where(beyond, BEYOND[face, edge], face), np.where(beyond, TURN[face, edge] * z + SHIFT[face, edge], z)
+
+
+def positions(cells: np.ndarray, res: int) -> tuple[np.ndarray, np.ndarray]:
+    """The face on which each cell's centre lies and its position there, in lattice units of resolution 0."""
+    grid, base, digits = base_cells(), get_base_cell(cells), get_digits(cells, res)
+    z = grid.position[base]
+    for r in range(1, res + 1):
+        z = times(z, REFINE[r % 2]) + STEPS[digits[:, r - 1]]
+    z = number(z) / refinement(res)
+    face, placed = unfold(grid.home[base], z)
+    first, since = leading(digits)
+    for i in np.flatnonzero(grid.pentagon[base]):
+        # the sixths of a turn, clockwise from the home face, say on which of the five faces the cell lies
+        offset, laps = z[i] - number(grid.position[base[i]]), 0
+        if first[i]:
+            toward = number(STEPS[first[i]]) / refinement(int(since[i]))
+            sixth = (3 - AROUND.index(first[i])) % 6
+            slant = np.angle(toward / number(STEPS[first[i]])) + np.angle(offset / toward)
+            laps = round(sixth - slant / (np.pi / 3))
+        face[i], corner, turn = grid.walks[int(base[i])][laps + 1]
+        placed[i] = corner + turn * offset
+    return face, placed
+
+
+def cell_to_geo(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cell centres as (latitudes, longitudes) in degrees."""
+    cells = np.asarray(cells, np.int64)
+    lat, lon, each = np.empty(len(cells)), np.empty(len(cells)), get_resolution(cells)
+    for res in np.unique(each):
+        own = each == res
+        face, z = positions(cells[own], int(res))
+        lat[own], lon[own] = degrees(to_sphere(z, face))
+    return lat, lon
+
+
+def outline(face: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Corners of cells, and where the side after each crosses an edge between faces (NaN if it doesn't).
+
+    ``start`` and ``end`` are the ends of each side on the plane of ``face``."""
+    corners = np.stack(degrees(to_sphere(*unfold(face, start)[::-1]))[::-1], -1)
+    a, b = ((z[..., None] * OUTWARD.conj()).real - 1 for z in (start, end))
+    least = 1e-6 * np.abs(end - start)[..., None]
+    crosses = (a * b < 0) & (np.abs(a) > least) & (np.abs(b) > least)
+    part = np.where(crosses, a / np.where(crosses, a - b, 1), 0).max(-1)
+    bends = np.stack(degrees(to_sphere(start + part * (end - start), face))[::-1], -1)
+    bends[~crosses.any(-1)] = np.nan
+    return corners, bends
+
+
+def cell_to_boundary(cells: np.ndarray) -> list[np.ndarray]:
+    """The outline of each cell: an open counter-clockwise ring of (longitude, latitude) in degrees.
+
+    Hexagons have six corners and pentagons five; at odd resolutions there is a further vertex wherever a side crosses
+    from one face of the icosahedron to another."""
+    cells = np.asarray(cells, np.int64)
+    grid, out, each = base_cells(), [None] * len(cells), get_resolution(cells)
+    for res in np.unique(each):
+        own, scale = np.flatnonzero(each == res), refinement(int(res))
+        five = grid.pentagon[get_base_cell(cells[own])] & (leading(get_digits(cells[own], int(res)))[0] == 0)
+        for i in own[five]:
+            walk = [grid.walks[int(get_base_cell(cells[i]))][lap + 1] for lap in (4, 3, 2, 1, 0)]
+            face, corner, turn = (np.array(x) for x in zip(*walk, strict=True))
+            side = turn * CORNERS[2] * SIXTH ** -np.array([4, 3, 2, 1, 0]) / scale
+            corners, bends = outline(face, corner + side, corner + side * SIXTH)
+            ring = np.stack([corners, bends], 1).reshape(-1, 2)
+            out[i] = ring[~np.isnan(ring[:, 0])]
+        own = own[~five]
+        face, z = positions(cells[own], int(res))
+        start = z[:, None] + CORNERS / scale
+        corners, bends = outline(np.repeat(face[:, None], 6, 1), start, np.roll(start, -1, 1))
+        bent = ~np.isnan(bends[..., 0]).all(1)
+        for i, ring, between, more in zip(own, corners, bends, bent, strict=True):
+            if more:
+                ring = np.stack([ring, between], 1).reshape(-1, 2)
+                ring = ring[~np.isnan(ring[:, 0])]
+            out[i] = ring
     return out
 
 
-def cell_to_parent(h: np.ndarray, res: int) -> np.ndarray:
-    """Parent ids by the bit rule; raises when ``res`` is finer than a cell."""
-    h = np.asarray(h, dtype=np.int64)
-    if (get_resolution(h) < res).any():
+def cell_to_parent(cells: np.ndarray, res: int) -> np.ndarray:
+    """The cells of resolution ``res`` that hold the given ones; an error if one of these is coarser."""
+    cells = np.asarray(cells, np.int64)
+    if (get_resolution(cells) < res).any():
         raise ValueError("parent resolution is finer than the cell")
-    out = (h & ~(np.int64(15) << np.int64(52))) | (np.int64(res) << np.int64(52))
-    return out | np.int64((1 << (3 * (MAX_RES - res))) - 1)
-
-
-def is_valid_cell(h: np.ndarray) -> np.ndarray:
-    h = np.asarray(h, dtype=np.int64)
-    mode = (h >> np.int64(59)) & np.int64(15)
-    res = get_resolution(h)
-    bc = get_base_cell(h)
-    ok = (mode == 1) & (bc < NUM_BASE_CELLS) & ((h >> np.int64(63)) == 0)
-    for r in range(1, MAX_RES + 1):
-        d = (h >> np.int64(3 * (MAX_RES - r))) & np.int64(7)
-        ok &= np.where(r <= res, d != 7, d == 7)
-    return ok
+    return cells & ~(15 << 52) | res << 52 | (1 << 3 * (MAX_RES - res)) - 1
+
+
+def is_valid_cell(cells: np.ndarray) -> np.ndarray:
+    cells = np.asarray(cells, np.int64)
+    used = np.arange(MAX_RES) < get_resolution(cells)[:, None]
+    return (cells >> 59 == 1) & (get_base_cell(cells) < 122) & ((get_digits(cells, MAX_RES) == 7) != used).all(1)

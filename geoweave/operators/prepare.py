@@ -35,11 +35,6 @@ def point_layer(df: DataFrame, wkt_col: str = "geometry", res: int | None = 9) -
     return out
 
 
-def geometry_4326(wkt: Column) -> Column:
-    """Parse EPSG:7899 WKT and reproject every vertex to lon/lat (srid 4326)."""
-    return G.map_vertices(G.from_wkt(wkt, LAYER_SRID), crs.lcc_inverse, srid=4326)
-
-
 def shape_layer(df: DataFrame, kinds: tuple[str, ...], wkt_col: str = "geometry", out: str = "geom") -> DataFrame:
     """Add the lon/lat geometry ``out`` and an unusable-row ``reason`` for line or polygon layers."""
     wkt = F.col(wkt_col)

@@ -322,10 +322,6 @@ def distinct_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("geometry", "flood_obs_").distinct()
 
 
-def chips_as_wkb(df: DataFrame) -> DataFrame:
-    return df.withColumn("chip", as_wkb(F.col("chip_geom"))).drop("chip_geom")
-
-
 def flood_exposure_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flood exposure per locality: addresses inside the locality, how many of them lie in a flood polygon,
     and how many distinct flood incidents reach them.
