@@ -123,13 +123,15 @@ def table_path(spark: SparkSession, name: str) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
 
 
-def open_table(spark: SparkSession, name: str) -> DataFrame:
-    """Table ``name`` from the catalog, or re-registered from its warehouse folder by an earlier session."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=table_path(spark, name), source="parquet")
-        if spark.table(name).columns and "batch_id" in spark.table(name).columns:
-            spark.sql(f"MSCK REPAIR TABLE `{name}`")
-    return spark.table(name)
+def attach_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Make ``name`` the table of the Parquet files in ``folder``; files of a table that had the name stay."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} exists, and its files would be lost")
+        spark.sql(f"DROP TABLE {quote_name(name)}")
+    spark.catalog.createTable(name, path=folder, source="parquet")
+    spark.catalog.recoverPartitions(name)
+    return spark.table(quote_name(name))
 
 
 def spread(df: DataFrame) -> DataFrame:
