@@ -27,6 +27,7 @@ LCC_PHI0 = math.radians(-37.0)
 LCC_LAM0 = math.radians(145.0)
 LCC_FE = 2500000.0
 LCC_FN = 2500000.0
+LAYER_SRID = 7899
 
 # Spherical web Mercator radius and half extent.
 WEB_R = 6378137.0
@@ -206,3 +207,34 @@ def geometry_lcc_to_lonlat(geom: Column) -> Column:
     if "lcc" not in _UDFS:
         _UDFS["lcc"] = _lcc_to_lonlat_udf()
     return _UDFS["lcc"](geom)
+
+
+def convert(x: np.ndarray, y: np.ndarray, source: int | None, target: int) -> tuple[np.ndarray, np.ndarray]:
+    """Coordinates of system ``source`` in ``target``; an error for a system that isn't known or not given."""
+    if source == target:
+        return x, y
+    if source == LAYER_SRID:
+        x, y = lcc_inverse_np(x, y)
+    elif source == 3857:
+        x, y = np.degrees(x / WEB_R), np.degrees(np.arctan(np.sinh(y / WEB_R)))
+    elif source != 4326:
+        x, y = utm_inverse_np(x, y, *utm_zone(source or 0))
+    if target == LAYER_SRID:
+        return lcc_forward_np(x, y)
+    if target == 3857:
+        return WEB_R * np.radians(x), WEB_R * np.arcsinh(np.tan(np.radians(y)))
+    if target != 4326:
+        raise ValueError(f"unsupported coordinate system {target}")
+    return x, y
+
+
+def reproject(geom: pa.Array, target: pa.Array) -> pa.Array:
+    """Carry each geometry from the system it names to its ``target``: one call for each pair of systems."""
+    pairs = list(zip(geom.field("srid").to_pylist(), target.to_pylist(), geom.is_valid().to_pylist(), strict=True))
+    rows, done = [], []
+    for source, to, valid in dict.fromkeys(pairs):
+        own = np.flatnonzero([p == (source, to, valid) for p in pairs])
+        rows.append(own)
+        part = geom.take(pa.array(own))
+        done.append(_reproject_batch(part, lambda x, y, a=source, b=to: convert(x, y, a, b), to) if valid else part)
+    return pa.concat_arrays(done).take(pa.array(np.argsort(np.concatenate(rows)))) if done else geom

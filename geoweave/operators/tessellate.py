@@ -310,6 +310,23 @@ def _chip_batches(res: int, pad: float, bsize: float, lines: bool, id_cols: list
     return run
 
 
+def chips_of(parts: list, res: int, *, lines: bool, pad: float = 0.0) -> list[tuple]:
+    """(cell, core, kind, chip parts) of one feature, found block by block."""
+    size, grow = block_deg(res), 3 * edge_deg(res) + pad
+    (west, south), (east, north) = (f(np.vstack([r for p in parts for r in p]), axis=0) for f in (np.min, np.max))
+    wide = grow / max(math.cos(math.radians(max(abs(south), abs(north)))), 0.05)
+    found = []
+    for bx in range(math.floor((west - wide) / size), math.floor((east + wide) / size) + 1):
+        for by in range(math.floor((south - grow) / size), math.floor((north + grow) / size) + 1):
+            if lines:
+                cells = _line_cells(parts, res, bx, by, size)
+                found += _line_chips(parts, cells, _hexagons(cells, pad)) if len(cells) else []
+            else:
+                cells, pre = _polygon_cells(parts, res, bx, by, size, pad)
+                found += _polygon_chips(parts, cells, pre, _hexagons(cells, pad)) if pre and len(cells) else []
+    return found
+
+
 def tessellate(df: DataFrame, id_cols: list[str], geom_col: str, res: int, *, lines: bool = False,
                pad: float = 0.0, chip: str = "wkb") -> DataFrame:
     """Cells covering each feature of ``df`` (lon/lat geometry column ``geom_col``).

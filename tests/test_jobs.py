@@ -1,12 +1,14 @@
 """Job-level checks: equivalent SQL in DuckDB, golden values, table semantics, raster arithmetic."""
 
+import math
 import os
+from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from geoweave.plans import layers, raster, scenes, tables
+from geoweave.plans import layers, raster, scenes, tables, vector
 
 SQL_JOBS = [
     (tables.filter_name_ilike, tables.FILTER_NAME_ILIKE_SQL),
@@ -58,7 +60,6 @@ def test_tile_golden_box(spark):
     assert abs(west - 16114148.555) < 1e-3 and abs(west + w - 16119040.525) < 1e-3
     assert abs(north - -4451692.527) < 1e-3 and abs(north - w - -4456584.497) < 1e-3
     lon = (7390.5 / 2 ** 13) * 360.0 - 180.0
-    import math
     lat = math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * 5006.5 / 2 ** 13))))
     df = spark.createDataFrame([(lon, lat)], "lon double, lat double")
     x, y = layers.tile_of(F.col("lon"), F.col("lat"), 13)
@@ -97,3 +98,14 @@ def test_overwrite_replaces_schema(spark, small):
         .option("path", spark.conf.get("spark.sql.warehouse.dir") + "/replace_check").saveAsTable("replace_check")
     out = tables.table_overwrite(spark, small, "replace_check")
     assert out.columns == ["ufi", "pfi", "locality", "geometry"]
+
+
+def test_density_tiles_sum_up_at_every_zoom(spark, small):
+    tiles = layers.address_density_tiles(spark, small).collect()
+    points = vector.address_points(spark, small).where("reason IS NULL").select("ufi", "lon", "lat").distinct().collect()
+    for z in (0, 11, 20):
+        count = Counter((math.floor((p.lon + 180) / 360 * 2 ** z),
+                         math.floor((1 - math.asinh(math.tan(math.radians(p.lat))) / math.pi) / 2 * 2 ** z)) for p in points)
+        assert {(t.tile_x, t.tile_y): t.addresses for t in tiles if t.z == z} == count
+    top = next(t for t in tiles if t.z == 0)
+    assert abs(top.lon - sum(p.lon for p in points) / len(points)) < 1e-9
