@@ -27,7 +27,9 @@ def longs(*names: str) -> pa.Schema:
 ANCHORS = longs("hash", "digest", "id", "tag", "anchor", "low", "high", "copies")
 STATES = longs("id", "tag", "anchor", "low", "high", "state")
 RUNS = longs("id", "tag", "low", "high")
-CONTEXTS = pa.schema([*longs("key", "id", "tag", "middle", "low", "high", "state"), ("before", pa.binary()), ("after", pa.binary())])
+CONTEXTS = pa.schema([*longs("key", "id", "tag", "middle", "low", "high", "state", "least", "most"), ("before", pa.binary()), ("after", pa.binary())])
+CONTEXT_COLUMNS = ("key long, id long, tag long, middle long, low long, high long, state long, least long, most long, "
+                   "before binary, after binary")
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 RESULT = pa.schema([*longs("id", "n_bytes", "n_removed", "n_spans"), ("kept_sha256", pa.string()), ("spans", pa.list_(SPAN)),
                     ("kept", pa.binary())])
@@ -49,7 +51,7 @@ def anchors(text: bytes, length: int) -> Iterator[np.ndarray]:
     A string's anchor is the leftmost of its 64-byte grams with the smallest hash, so equal strings have equal
     anchors at the same distance from their start, wherever they lie."""
     window = length - GRAM + 1
-    for begin in range(0, len(text) - length + 1, CHUNK - length):
+    for begin in range(0, len(text) - length + 1, CHUNK - length + 1):
         part = np.frombuffer(text, np.uint8, min(len(text) - begin, CHUNK), begin)
         if len(part) < length:
             return
@@ -140,23 +142,62 @@ def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def contexts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut out the text around anchors that must be compared, split in the middle of the anchor's gram.
-
-    A string of ``length`` bytes reaches far beyond the gram on one side at least.  Its anchor is dealt by the gram
-    and that side together, so a line that many documents hold doesn't gather all of them in one place."""
-    side, out = (length - GRAM) // 2, BatchWriter(CONTEXTS)
+    """Cut out the text around anchors that must be compared, split in the middle of the anchor's gram."""
+    out, half = BatchWriter(CONTEXTS), GRAM // 2
     for id_, tag, text, requests in rows_of(batches):
         for r in requests:
-            at, low, high, middle = r["anchor"], r["low"], r["high"], r["anchor"] + GRAM // 2
-            for first, last, shared, seed in ((low, min(high, at - side), text[max(at - side, 0):at + GRAM], 1),
-                                              (max(low, at - side + 1), high, text[at:at + GRAM + side], 2)):
-                if first <= last:
-                    key = xxhash.xxh3_64_intdigest(shared, seed) - (1 << 63)
-                    yield from out.add((key, id_, tag, middle, first, last, r["state"], text[first:middle][::-1],
-                                        text[middle:last + length]), 2 * length)
+            low, high, middle = r["low"], r["high"], r["anchor"] + half
+            whole = (None, id_, tag, middle, low, high, r["state"], half - length, -half, text[low:middle][::-1],
+                     text[middle:high + length])
+            for row in halves(whole, length):
+                yield from out.add(row, 2 * length)
+    yield from out.flush()
+
+
+def halves(context: tuple, length: int) -> Iterator[tuple]:
+    """Split a context by where its strings start, from ``least`` to ``most`` bytes after the middle (both negative).
+
+    All strings of a half share the text between its last start and its first end, which is the half's key.  Equal
+    strings lie equally far from their middles, so they get into the same half and have the same key."""
+    _, id_, tag, middle, low, high, state, least, most, before, after = context
+    centre = (least + most) // 2
+    for a, b in ((least, centre), (centre + 1, most)):
+        first, last = max(low, middle + a), min(high, middle + b)
+        if first <= last:
+            key = xxhash.xxh3_64_intdigest(before[:-b][::-1] + after[:a + length], -a << 32 | -b) - (1 << 63)
+            yield (key, id_, tag, middle, first, last, state, a, b, before[:middle - first],
+                   after[:last + length - middle])
+
+
+def halve(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    out = BatchWriter(CONTEXTS)
+    for context in rows_of(batches):
+        for row in halves(context, length):
+            yield from out.add(row, 2 * length)
     yield from out.flush()
 
 
+def split_hot(around: DataFrame, length: int, group_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Contexts in groups of at most ``group_rows`` with a common key, and the runs found repeated on the way.
+
+    A larger group, such as that of a line that a third of all documents hold, is halved until its parts are small or
+    hold the same text throughout, which then repeats in all of them.  That happens at one string start at the latest."""
+    small, runs = None, around.sparkSession.createDataFrame([], "id long, tag long, low long, high long")
+    for _ in range(length.bit_length()):
+        around = stored(around, "contexts")
+        text = F.xxhash64("before", "after")
+        hot = around.groupBy("key").agg(F.count("*").alias("rows"), F.min(text).alias("a"), F.max(text).alias("b"))
+        hot = stored(hot.filter(F.col("rows") > group_rows).select("key", (F.col("a") == F.col("b")).alias("equal")), "hot-keys")
+        if hot.isEmpty():
+            break
+        rest = around.join(hot, "key", "left_anti")
+        small = rest if small is None else small.unionByName(rest)
+        members = around.join(hot, "key")
+        runs = runs.union(members.filter("equal AND state = 1").select("id", "tag", "low", "high"))
+        around = by_batch(members.filter("NOT equal").select(*around.columns), lambda b: halve(b, length), CONTEXT_COLUMNS)
+    return (around if small is None else small.unionByName(around)), runs
+
+
 def compare(batches: Iterable[pa.RecordBatch], length: int, at_once: int = 20_000) -> Iterator[pa.RecordBatch]:
     """Runs of string starts that repeat, among contexts sorted by key; equal strings always have equal keys."""
     held: list[tuple] = []
@@ -181,7 +222,7 @@ def repeated(rows: list[tuple], length: int) -> Iterator[pa.RecordBatch]:
     if not len(use):
         return
     heads = [(k + (1 << 63)).to_bytes(8, "big") for k in keys[use].tolist()]
-    sides = [sort_strings([h + rows[i][c] for h, i in zip(heads, use.tolist(), strict=True)]) for c in (7, 8)]
+    sides = [sort_strings([h + rows[i][c] for h, i in zip(heads, use.tolist(), strict=True)]) for c in (9, 10)]
     least, most = (middle - high)[use], (middle - low)[use]
     hit = np.zeros((len(use), int(most.max()) + 2), bool)
     for n in range(int(least.min()), int(most.max()) + 1):
@@ -220,7 +261,7 @@ def remove(batches: Iterable[pa.RecordBatch], length: int, keep_text: bool) -> I
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
-                      keep_text: bool = False) -> DataFrame:
+                      keep_text: bool = False, group_rows: int = 2000) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes (135 or more) that also starts elsewhere.
 
     Strings are judged on the UTF-8 input, in the same document too, and never cross documents; no copy stays.
@@ -229,7 +270,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Each string has an anchor, a 64-byte gram that its content chooses, so only strings with a common anchor can be
     equal.  Anchors whose whole surroundings repeat are settled by 128 bits of hash; around the others, text is
-    sorted by suffix to both sides, which finds the exact strings that repeat.
+    sorted by suffix to both sides, which finds the exact strings that repeat.  At most ``group_rows`` places that share
+    much of their text are sorted together; more are first split by the text that they share further on.
 
     A null text is empty and loses nothing.  Rows that repeat an id count as documents of their own, so long equal
     rows remove each other.  An empty table gives an empty result."""
@@ -244,11 +286,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     requests = states.filter("state > 0").groupBy("id", "tag").agg(
         F.collect_list(F.struct("anchor", "low", "high", "state")).alias("requests"))
     around = by_batch(
-        own.join(requests, ["id", "tag"]), lambda b: contexts(b, length),
-        "key long, id long, tag long, middle long, low long, high long, state long, before binary, after binary")
+        own.join(requests, ["id", "tag"]), lambda b: contexts(b, length), CONTEXT_COLUMNS)
+    around, settled = split_hot(around, length, group_rows)
     exact = by_batch(
         around.repartition("key").sortWithinPartitions("key"), lambda b: compare(b, length), "id long, tag long, low long, high long")
-    runs = states.filter("state = 0").select("id", "tag", "low", "high").union(exact)
+    runs = states.filter("state = 0").select("id", "tag", "low", "high").union(settled).union(exact)
     runs = runs.groupBy("id", "tag").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     result = by_batch(
         own.join(runs, ["id", "tag"], "left").select("id", "text", "runs"), lambda b: remove(b, length, keep_text),
