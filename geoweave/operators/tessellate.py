@@ -97,28 +97,25 @@ def _polygon_cells(parts, res, bx, by, bsize, pad):
 
 
 def _clip_polygon(pre, hexring):
-    hx0, hy0 = hexring.min(axis=0)
-    hx1, hy1 = hexring.max(axis=0)
+    # rings are first cut to a box a little larger than the hexagon, so what that leaves on the box stays outside
+    (x0, y0), (x1, y1) = hexring.min(axis=0), hexring.max(axis=0)
+    wide, high = (x1 - x0) / 8, (y1 - y0) / 8
     out_parts = []
     area = 0.0
     for rings in pre:
-        shell = planar.clip_ring_box(rings[0], hx0, hy0, hx1, hy1)
-        shell = planar.clip_ring_convex(shell, hexring)
-        if len(shell) < 3:
+        near = [planar.clip_ring_box(r, x0 - wide, y0 - high, x1 + wide, y1 + high) for r in rings]
+        if len(near[0]) < 3:
             continue
-        a = abs(planar.signed_area(shell))
-        if a <= 0.0:
+        clipped = [planar.clip_ring_convex(r, hexring) for r in near]
+        expected = abs(planar.signed_area(clipped[0])) - sum(abs(planar.signed_area(h)) for h in clipped[1:])
+        if expected <= 0.0:
             continue
-        holes = []
-        for h in rings[1:]:
-            hc = planar.clip_ring_convex(planar.clip_ring_box(h, hx0, hy0, hx1, hy1), hexring)
-            if len(hc) >= 3:
-                ha = abs(planar.signed_area(hc))
-                if ha > 0.0:
-                    holes.append(hc)
-                    a -= ha
-        area += a
-        out_parts.append([planar.close_ring(shell)] + [planar.close_ring(h) for h in holes])
+        area += expected
+        parts = planar.clip_polygon_convex([r for r in near if len(r) >= 3], hexring)
+        if abs(sum(planar.polygon_area(p) for p in parts) - expected) > 1e-10 * abs(planar.signed_area(hexring)):
+            # an outline that runs along the hexagon's edge leaves no clear place to join its pieces
+            parts = [[r for r in clipped if len(r) >= 3 and planar.signed_area(r) != 0.0]]
+        out_parts += [[planar.close_ring(r) for r in part] for part in parts]
     return area, out_parts
 
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from geoweave.functions import hexgrid, planar
+from geoweave.operators.tessellate import chips_of
 from geoweave.plans import vector
 
 
@@ -46,3 +47,18 @@ def test_asset_cells_are_resolution_nine(spark, small):
     rows = vector.cell_index_points(spark, small).where(F.col("h3").isNotNull()).collect()
     cells = np.array([r["h3"] for r in rows])
     assert hexgrid.is_valid_cell(cells).all() and (hexgrid.get_resolution(cells) == 9).all()
+
+
+def test_chips_of_a_jagged_polygon_are_valid():
+    r = np.random.default_rng(5)
+    for count in (8, 60, 400):
+        turn, reach = np.sort(r.random(count)) * 2 * np.pi, 0.02 * (0.35 + 0.65 * r.random(count))
+        star = np.column_stack([np.cos(turn), np.sin(turn)]) * reach[:, None]
+        rings = [planar.close_ring(np.array([145.1, -37.1]) + part) for part in (star, 0.3 * star[::-1])]
+        chips = chips_of([rings], 9, lines=False)
+        assert any(len(parts) > 1 for *_, parts in chips)
+        for _, _, _, parts in chips:
+            assert planar.polygon_valid(parts)
+            assert all(planar.contains([planar.open_ring(shell)], v) for shell, *holes in parts for h in holes for v in h)
+        area = sum(planar.polygon_area(p) for *_, parts in chips for p in parts)
+        assert abs(area / planar.polygon_area(rings) - 1) < 1e-9
