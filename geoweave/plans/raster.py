@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
-from geoweave.session import materialize, new_output_dir, read_layer, spread
+from geoweave.session import materialize, new_output_dir, overwrite_table, read_layer, spread
 
 # Band numbers counted from 1: blue, green, red, near infrared.
 BAND_NUMBERS = {1: "B02", 2: "B03", 3: "B04", 4: "B08"}
@@ -99,13 +99,13 @@ def aligned_tiles(t: DataFrame, bands: dict[str, str]) -> tuple[DataFrame, DataF
     for name, code in bands.items():
         side = t.where(F.col("band") == code).select(
             "scene_id", "col0", "row0", "width", "height",
-            *([F.col("x0"), F.col("y0"), F.col("dx"), F.col("dy")] if joined is None else []),
+            *([F.col("srid"), F.col("x0"), F.col("y0"), F.col("dx"), F.col("dy")] if joined is None else []),
             F.col("samples").alias(f"{name}_s"), F.col("nodata").alias(f"{name}_nd"))
         joined = side if joined is None else joined.join(side, ["scene_id", "col0", "row0", "width", "height"])
     return joined.join(ok, "scene_id", "left_semi"), quarantine
 
 
-def _zip_explode(t: DataFrame, names: list[str]) -> DataFrame:
+def joined_pixels(t: DataFrame, names: list[str]) -> DataFrame:
     z = F.arrays_zip(*[F.col(f"{n}_s").alias(n) for n in names])
     px = t.select("*", F.posexplode(z).alias("k", "v"))
     px = px.withColumn("i", F.col("k") % F.col("width")).withColumn("j", F.floor(F.col("k") / F.col("width")))
@@ -119,8 +119,8 @@ def _zip_explode(t: DataFrame, names: list[str]) -> DataFrame:
 def join_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Red, green and blue samples side by side, one row per scene and pixel; mismatched scenes quarantined."""
     t, quarantine = aligned_tiles(tiles(spark, data_dir), {"red": RED, "green": GREEN, "blue": BLUE})
-    quarantine.createOrReplaceTempView("quarantine_join_bands")
-    return _zip_explode(t, ["red", "green", "blue"]).select("scene_id", "col", "row", "red", "green", "blue")
+    overwrite_table(quarantine, "quarantine_join_bands")
+    return joined_pixels(t, ["red", "green", "blue"]).select("scene_id", "col", "row", "red", "green", "blue")
 
 
 def ndvi(nir: F.Column, red: F.Column, nir_nodata: F.Column, red_nodata: F.Column) -> F.Column:
@@ -133,8 +133,8 @@ def ndvi(nir: F.Column, red: F.Column, nir_nodata: F.Column, red_nodata: F.Colum
 def raster_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vegetation index of every pixel present in both red and near infrared on one grid."""
     t, quarantine = aligned_tiles(tiles(spark, data_dir), {"red": RED, "nir": NIR})
-    quarantine.createOrReplaceTempView("quarantine_raster_ndvi")
-    px = _zip_explode(t, ["red", "nir"])
+    overwrite_table(quarantine, "quarantine_raster_ndvi")
+    px = joined_pixels(t, ["red", "nir"])
     return px.select("scene_id", "col", "row", "red", "nir",
                      ndvi(F.col("nir"), F.col("red"), F.col("nir_nd"), F.col("red_nd")).alias("ndvi"))
 
@@ -142,7 +142,7 @@ def raster_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
 def raster_rgb_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Red, green and blue scaled to 0..1 with one minimum and maximum per scene over all three bands."""
     t, _ = aligned_tiles(tiles(spark, data_dir), {"red": RED, "green": GREEN, "blue": BLUE})
-    px = _zip_explode(t, ["red", "green", "blue"])
+    px = joined_pixels(t, ["red", "green", "blue"])
 
     def valid(n):
         return F.when(F.col(f"{n}_nd").isNull() | (F.col(n) != F.col(f"{n}_nd")), F.col(n))
@@ -197,7 +197,7 @@ def scene_pixels(t: DataFrame, scene: DataFrame) -> DataFrame:
             *([F.col("x0"), F.col("y0"), F.col("dx"), F.col("dy")] if joined is None else []),
             F.col("samples").alias(f"{name}_s"), F.col("nodata").alias(f"{name}_nd"))
         joined = side if joined is None else joined.join(side, ["scene_id", "col0", "row0", "width", "height"])
-    px = _zip_explode(joined, list(bands))
+    px = joined_pixels(joined, list(bands))
     x = F.col("x0") + (F.col("i") + 0.5) * F.col("dx")
     y = F.col("y0") + (F.col("j") + 0.5) * F.col("dy")
     return px.select("scene_id", "col", "row", x.alias("x"), y.alias("y"), "red", "green", "blue", "nir",
