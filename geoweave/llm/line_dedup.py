@@ -1,10 +1,10 @@
-"""Removal of repeated runs of lines, cut where their content says."""
+"""Removal of repeated runs of lines, found by an index of every two adjacent lines."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -16,88 +16,87 @@ NO_ID = -(1 << 63)
 PLACES = pa.schema([("id", pa.int64()), ("tag", pa.int64()), ("number", pa.int64()), ("hash", pa.binary())])
 CONTENTS = pa.schema([("hash", pa.binary()), ("content", pa.binary()), ("id", pa.int64()), ("tag", pa.int64()), ("number", pa.int64())])
 RESULT = pa.schema([("id", pa.int64()), ("n_lines", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
-FACTOR = 0x9E3779B97F4A7C15
 
 
-def line_chunks(text: bytes, window: int, spacing: int) -> list[tuple[int, int, int]]:
-    """(start, end, lines) of the chunks of a text; a chunk keeps the line breaks that end its lines.
+def line_borders(text: bytes) -> list[int]:
+    """Where each line starts, and the end of the text; lines keep the breaks that end them."""
+    return [0, *accumulate(map(len, text.splitlines(keepends=True)))]
 
-    A rolling hash runs over the hashes of ``window`` lines, and a chunk ends where it is a multiple of ``spacing``.
-    Boundaries thus move along with the lines around them when text is inserted before."""
-    lines = text.splitlines(keepends=True)
-    hashes = [xxhash.xxh3_64_intdigest(x.strip()) for x in lines]
-    chunks, rolling, start, at, count, leaving = [], 0, 0, 0, 0, pow(FACTOR, window, 1 << 64)
-    for i, (line, hash_) in enumerate(zip(lines, hashes, strict=True)):
-        rolling = rolling * FACTOR + hash_ - (hashes[i - window] * leaving if i >= window else 0) & (1 << 64) - 1
-        at += len(line)
-        count += 1
-        if count > 1 and (rolling >> 32) % spacing == 0:
-            chunks.append((start, at, count))
-            start, count = at, 0
-    if count:
-        chunks.append((start, at, count))
-    return chunks
 
+def pair(text: bytes, borders: list[int], number: int) -> bytes:
+    """What is compared of line ``number`` and the next: the last line may lack its break at the end of a text."""
+    return text[borders[number]:borders[number + 2]].rstrip(b"\r\n")
 
-def content(text: bytes, start: int, end: int) -> bytes:
-    """What is compared of a chunk: the last line may lack its break at the end of a text."""
-    return text[start:end].rstrip(b"\r\n")
 
-
-def place_chunks(batches: Iterable[pa.RecordBatch], window: int, spacing: int) -> Iterator[pa.RecordBatch]:
+def place_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = BatchWriter(PLACES)
     for id_, tag, text in rows_of(batches):
-        for number, (start, end, lines) in enumerate(line_chunks(text, window, spacing)):
-            if lines > 1 and (own := content(text, start, end)).strip():
-                yield from out.add((id_, tag, number, xxhash.xxh3_128_digest(own)))
+        borders = line_borders(text)
+        for number in range(len(borders) - 2):
+            yield from out.add((id_, tag, number, xxhash.xxh3_128_digest(pair(text, borders, number))))
     yield from out.flush()
 
 
-def chunk_contents(batches: Iterable[pa.RecordBatch], window: int, spacing: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the chunks whose hash repeats."""
+def pair_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the pairs whose hash repeats."""
     out = BatchWriter(CONTENTS)
     for id_, tag, text, numbers in rows_of(batches):
-        chunks = line_chunks(text, window, spacing)
+        borders = line_borders(text)
         for number in numbers:
-            own = content(text, *chunks[number][:2])
+            own = pair(text, borders, number)
             yield from out.add((xxhash.xxh3_128_digest(own), own, id_, tag, number), len(own))
     yield from out.flush()
 
 
-def drop_chunks(batches: Iterable[pa.RecordBatch], window: int, spacing: int) -> Iterator[pa.RecordBatch]:
+def repeated_runs(text: bytes, borders: list[int], numbers: Iterable[int]) -> list[tuple[int, int]]:
+    """(first line, line after the last) of the runs that repeated pairs add up to, without those of white space alone."""
+    runs: list[tuple[int, int]] = []
+    for number in sorted(numbers):
+        if runs and number <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], number + 2)
+        else:
+            runs.append((number, number + 2))
+    return [(a, b) for a, b in runs if text[borders[a]:borders[b]].strip()]
+
+
+def drop_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = BatchWriter(RESULT)
     for id_, text, numbers in rows_of(batches):
-        chunks, gone = line_chunks(text, window, spacing), set(numbers or ())
-        kept = b"".join(text[a:b] for i, (a, b, _) in enumerate(chunks) if i not in gone) if gone else text
-        yield from out.add((id_, sum(c[2] for c in chunks), sum(chunks[i][2] for i in gone), kept.decode("utf-8", "replace")), len(kept))
+        borders = line_borders(text)
+        runs, kept, at = repeated_runs(text, borders, numbers or ()), [], 0
+        for first, after in runs:
+            kept.append(text[at:borders[first]])
+            at = borders[after]
+        left = b"".join([*kept, text[at:]])
+        yield from out.add((id_, len(borders) - 1, sum(b - a for a, b in runs), left.decode("utf-8", "replace")), len(left))
     yield from out.flush()
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 2,
-                   spacing: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove runs of two or more lines that occur anywhere before: in a document with a smaller id, or further up.
 
-    Texts are cut into chunks by their content, ``spacing`` + 1 lines long on average.  Chunks whose hashes repeat
-    are compared byte by byte; should two contents share a hash, all chunks with it stay.
+    A run repeats where each two adjacent lines of it do, so every such pair is looked up by its hash, whatever lines
+    stand around it.  Pairs whose hashes repeat are compared byte by byte; should two contents share a hash, all pairs
+    with it stay.  A pair is not a repeat of one that it shares a line with.
 
     Returns one row for each input row: the id, ``n_lines``, ``n_removed`` (lines) and the remaining ``text``.
 
-    Chunks of one line or of white space alone always stay.  A null text is empty, with no lines.  Of equal rows
+    Single lines and runs of white space alone always stay.  A null text is empty, with no lines.  Of equal rows
     that repeat an id, all keep or lose the same lines.  An empty table gives an empty result."""
     text = text_bytes(text_col)
-    own = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.crc32(text).alias("tag"), text.alias("text"))
-    places = stored(by_batch(own, lambda b: place_chunks(b, window, spacing), "id long, tag long, number long, hash binary"), "line-chunks")
+    own = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("tag"), text.alias("text"))
+    places = stored(by_batch(own, place_pairs, "id long, tag long, number long, hash binary"), "line-pairs")
     again = places.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash", "n")
-    again = stored(lookup(places, stored(again, "repeated-hashes"), "hash").filter("n > 1"), "repeated-chunks")
-    wanted = again.groupBy("id", "tag").agg(F.collect_list("number").alias("numbers"))
-    found = by_batch(own.join(wanted, ["id", "tag"]), lambda b: chunk_contents(b, window, spacing),
-                     "hash binary, content binary, id long, tag long, number long")
+    again = stored(lookup(places, stored(again, "repeated-hashes"), "hash").filter("n > 1"), "repeated-pairs")
+    wanted = again.groupBy("id", "tag").agg(F.collect_set("number").alias("numbers"))
+    found = by_batch(own.join(wanted, ["id", "tag"]), pair_contents, "hash binary, content binary, id long, tag long, number long")
     place = F.struct("id", "tag", "number")
     equal = found.groupBy("hash", "content").agg(F.min(place).alias("first")).groupBy("hash").agg(
         F.count("*").alias("contents"), F.min("first").alias("first"))
     equal = equal.filter("contents = 1").select("hash", "first")
-    gone = lookup(again.drop("n"), equal, "hash").filter(F.col("first").isNotNull() & (place != F.col("first")))
+    apart = (F.struct("id", "tag") != F.struct("first.id", "first.tag")) | (F.col("number") > F.col("first.number") + 1)
+    gone = lookup(again.drop("n"), equal, "hash").filter(F.col("first").isNotNull() & apart)
     gone = gone.groupBy("id", "tag").agg(F.collect_set("number").alias("numbers"))
-    result = by_batch(own.join(gone, ["id", "tag"], "left").select("id", "text", "numbers"), lambda b: drop_chunks(b, window, spacing),
+    result = by_batch(own.join(gone, ["id", "tag"], "left").select("id", "text", "numbers"), drop_runs,
                       "id long, n_lines long, n_removed long, text string")
     return result.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), "n_lines", "n_removed", F.col("text").alias(text_col))
