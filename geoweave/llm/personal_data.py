@@ -41,13 +41,13 @@ def score_patterns(candidates: DataFrame, uses: DataFrame, rounds: int) -> DataF
 
     Patterns and values form a graph.  Values of known formats count fully; every other value is as likely as its
     best pattern, and raises the other patterns that it is seen with in the next round."""
-    seen = candidates.join(F.broadcast(uses), "pattern")
+    seen = lookup(candidates, uses, "pattern").filter("uses IS NOT NULL")
     seeds = seen.groupBy("pattern", "value", "uses").agg(F.count("*").alias("times"), F.max("known").alias("likely"))
     graph = stored(seeds.withColumn("likely", F.col("likely").cast("double")), "pattern-graph")
     edges = graph
     for _ in range(rounds):
         patterns = edges.groupBy("pattern").agg((F.sum(F.col("times") * F.col("likely")) / F.first("uses")).alias("score"))
-        best = graph.join(F.broadcast(patterns), "pattern").groupBy("value").agg(F.max("score").alias("best"))
+        best = lookup(graph, patterns, "pattern").groupBy("value").agg(F.max("score").alias("best"))
         edges = stored(lookup(graph, best, "value").withColumn("likely", F.greatest("likely", "best")), "pattern-graph")
     return edges.groupBy("pattern").agg((F.sum(F.col("times") * F.col("likely")) / F.first("uses")).alias("score"))
 
@@ -59,7 +59,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     E-mail and IP addresses, payment cards and phone numbers are known by their format.  They are also the seeds of
     a bootstrap: the word before a seed becomes a pattern, patterns are scored over the whole corpus, and other
     tokens with at least four digits that follow a pattern of ``least_score`` or more are added as kind ``context``.
-    A pattern needs ``least_support`` candidates and one in 1,000 of all, so there are 1,000 patterns at most.
+    A pattern needs ``least_support`` candidates, however large the corpus is.
 
     Returns one row for each input row: the id, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256`` (a
     digest of the spans of known format) and ``spans``, all of them as kind:start:end in code points.
@@ -84,14 +84,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col("known") | (F.length(digits(F.col("value"))) >= 4))
     candidates = stored(each, "candidates")
 
-    total = candidates.count()
-    words = candidates.groupBy("pattern").count().filter(F.col("count") >= max(least_support, total / 1000)).select("pattern")
-    words = stored(words, "patterns")
-    uses = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern")).join(F.broadcast(words), "pattern", "left_semi")
-    uses = stored(uses.groupBy("pattern").agg(F.count("*").alias("uses")), "pattern-uses")
-    sure = score_patterns(candidates, uses, rounds).filter(F.col("score") >= least_score).select("pattern")
+    words = stored(candidates.groupBy("pattern").count().filter(F.col("count") >= least_support).select("pattern"), "patterns")
+    uses = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("uses"))
+    uses = stored(uses.join(words, "pattern", "left_semi"), "pattern-uses")
+    sure = stored(score_patterns(candidates, uses, rounds).filter(F.col("score") >= least_score), "sure-patterns")
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), F.lit("context").alias("kind"), "end", "value")
-    more = candidates.filter("NOT known").join(F.broadcast(sure), "pattern", "left_semi").groupBy("row").agg(F.collect_list(span).alias("more"))
+    more = lookup(candidates.filter("NOT known"), sure, "pattern").filter("score IS NOT NULL").groupBy("row").agg(F.collect_list(span).alias("more"))
     both = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more")))
     return found.join(more, "row", "left").select(
         F.col("id").alias(id_col), *(f"n_{k}" for k in KINDS), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
