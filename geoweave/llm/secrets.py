@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.llm.spans import all_spans, listed
+from geoweave.llm.spans import all_spans, find_spans, listed
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = {
@@ -15,10 +15,14 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]++", lambda m: F.length(m) >= 18),
     "hex": (r"[0-9a-f]{16,}+", lambda m: F.lit(True)),
 }
-#: Strings that look random but are no secrets: words, numbers, UUIDs, checksums with their name, counting sequences.
+#: Strings that look random but are no secrets: words, numbers, UUIDs, checksums with their name.
 ALLOWED = (r"^[A-Za-z/_-]+$", r"^[0-9+/=_-]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-           r"(?i)^(md5|sha[0-9]+)[-=]", r"(?i)0123456789|abcdefghij|example")
+           r"(?i)^(md5|sha[0-9]+)[-=]")
+#: Parts of a string that are no secrets, whatever stands beside them.
+HARMLESS = r"(?i)0123456789|abcdefghij|example"
 WINDOW = 20
+#: Pieces of a run that may be random, each with the characters after it that complete the windows over its end.
+PIECE = rf"[A-Za-z0-9+/=_-]{{{WINDOW},256}}+(?=([A-Za-z0-9+/=_-]{{0,{WINDOW - 1}}}+))"
 #: Least entropy, in bits for each character of a window, by class of characters.
 LEAST = {"^[0-9A-Fa-f]+$": 3.0, "^[0-9A-Za-z]+$": 3.8, "": 3.9}
 
@@ -58,19 +62,43 @@ def looks_secret(value: Column, allowed: Sequence[str]) -> Column:
     return F.when(fine, False).otherwise(highest_entropy(value) >= least)
 
 
+def blank(text: Column, pattern: str, valid: Callable[[Column], Column]) -> Column:
+    """The text with its valid matches of ``pattern`` blanked by line breaks, so that positions stay."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def part(gap: Column, match: Column) -> Column:
+        return F.concat(gap, F.when(match.isNull(), "").when(valid(match), F.repeat(F.lit("\n"), F.length(match))).otherwise(match))
+
+    return F.when(F.size(found) > 0, F.array_join(F.zip_with(F.split(text, pattern, -1), found, part), "")).otherwise(text)
+
+
+def random_strings(text: Column, rank: int, allowed: Sequence[str]) -> Column:
+    """Spans of the pieces that look secret, and of the seams between pieces that do."""
+    pieces = find_spans(text, F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), "random", rank, PIECE, lambda m: F.lit(True))
+
+    def seam(piece: Column, after: Column) -> Column:
+        return F.struct((piece["end"] - (WINDOW - 1)).alias("start"), piece["rank"].alias("rank"), piece["kind"].alias("kind"),
+                        (piece["end"] + F.length(after)).alias("end"), F.concat(F.right(piece["value"], F.lit(WINDOW - 1)), after).alias("value"))
+
+    seams = F.filter(F.zip_with(pieces, F.regexp_extract_all(text, F.lit(PIECE), F.lit(1)), seam), lambda s: F.length(s["value"]) >= WINDOW)
+    return F.filter(F.concat(pieces, seams), lambda s: looks_secret(s["value"], allowed))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """Find secrets in every text, each document on its own and in column functions alone.
 
     Returns one row for each input row: the id, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (a digest of
     the spans of these kinds), and ``spans``, all of them as kind:start:end in code points.  Kind ``random`` marks
-    further strings of 20 to 256 characters with a window of high entropy; longer runs are judged in such pieces.
-    Strings that match ``allowed`` are never ``random``, nor are those that another span touches.
+    further strings of 20 to 256 characters with a window of high entropy.  Longer runs are judged in such pieces, and
+    once more around each cut, so these spans may overlap.  What other spans or harmless words cover is left out
+    first, and the rest of the string is judged.  Strings that match ``allowed`` are never ``random``.
 
     A null text is empty, without spans.  Rows that repeat an id each get their own result."""
-    kinds = KINDS | {"random": (r"[A-Za-z0-9+/=_-]{20,256}+", lambda m: looks_secret(m, allowed))}
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
-    found = all_spans(rows, "_text", kinds).withColumn("_base", F.array_sort(F.concat(*KINDS)))
-    apart = F.filter("random", lambda r: ~F.exists("_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    found = all_spans(rows, "_text", KINDS).withColumn("_base", F.array_sort(F.concat(*KINDS)))
+    for pattern, valid in [*KINDS.values(), (HARMLESS, lambda m: F.lit(True))]:
+        found = found.withColumn("_text", blank(F.col("_text"), pattern, valid))
+    found = found.withColumn("_random", random_strings(F.col("_text"), len(KINDS), allowed))
     return found.select(
         id_col, *(F.size(k).cast("long").alias(f"n_{k}") for k in KINDS), F.sha2(listed(F.col("_base")), 256).alias("base_sha256"),
-        listed(F.array_sort(F.concat("_base", apart))).alias("spans"))
+        listed(F.array_sort(F.concat("_base", "_random"))).alias("spans"))
