@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geoweave.llm.decontamination import contamination
 from geoweave.llm.exact_dedup import exact_duplicates
+from geoweave.llm.fill_middle import fill_in_middle, restored
 from geoweave.llm.line_dedup import repeated_lines
 from geoweave.llm.packing import pack
 from geoweave.llm.personal_data import find_personal_data
@@ -69,3 +70,10 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is made of 200-byte strings that also occur elsewhere."""
     return repeated_passages(read_layer(spark, data_dir, "documents"))
+
+
+def fill_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the new text and of the one restored from it."""
+    found = fill_in_middle(read_layer(spark, data_dir, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored("output", "form"), 256).alias("restored_sha256"))
