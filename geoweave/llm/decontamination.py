@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.llm.frames import BatchWriter, by_batch, rows_of, text_bytes
+from geoweave.llm.frames import BatchWriter, by_batch, row_key, rows_of, text_bytes
 
 #: Lower-cases A-Z and turns every other ASCII character that isn't a letter or digit into a space.
 NORMAL = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -122,7 +122,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       **options) -> DataFrame:
-    """The rows of ``docs``, all columns, without documents that hold a window of a benchmark item."""
-    found = contamination(docs, benchmark, id_col, text_col, **options).filter("contaminated")
-    found = found.select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(found, docs[id_col].cast("long") == found["_id"], "left_anti")
+    """The rows of ``docs``, all columns, without documents that hold a window of a benchmark item.
+
+    Each row is judged by its own text, whatever its id: null and repeated ids make no difference."""
+    key = row_key(id_col, text_col)
+    rows = docs.select(key.alias("row"), F.col(text_col).alias("text"))
+    found = contamination(rows, benchmark, "row", "text", **options).filter("contaminated").select("row").distinct()
+    return docs.join(found, key == found["row"], "left_anti")

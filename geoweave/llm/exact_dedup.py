@@ -171,11 +171,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, with one row left of each group of identical texts."""
+    digest = "_digest"
+    while digest in docs.columns:
+        digest += "_"
     kept = exact_duplicates(docs, id_col, text_col).filter("kept").select(
         F.col(id_col).alias("_id"), F.col("text_sha256").alias("_kept"))
-    own = docs.withColumn("_digest", F.sha2(text_bytes(text_col), 256))
-    same = own[id_col].cast("long").eqNullSafe(kept["_id"]) & (own["_digest"] == kept["_kept"])
-    return own.join(kept, same, "left_semi").dropDuplicates([id_col, "_digest"]).drop("_digest")
+    own = docs.withColumn(digest, F.sha2(text_bytes(text_col), 256))
+    same = own[id_col].cast("long").eqNullSafe(kept["_id"]) & (own[digest] == kept["_kept"])
+    return own.join(kept, same, "left_semi").dropDuplicates([id_col, digest]).drop(digest)
 
 
 def to_ddl(schema: pa.Schema) -> str:

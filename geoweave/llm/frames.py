@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geoweave.session import ship_package, stored
 
-__all__ = ["BatchWriter", "by_batch", "lookup", "rows_of", "stored", "text_bytes"]
+__all__ = ["BatchWriter", "by_batch", "lookup", "row_key", "rows_of", "stored", "text_bytes"]
 
 
 def by_batch(df: DataFrame, function: Callable, schema: str) -> DataFrame:
@@ -24,6 +24,13 @@ def text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(bytearray()))
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A 64-bit number for a row's id, null or not, and its whole text.
+
+    It tells rows apart that share an id.  Rows equal in both have the same key."""
+    return F.xxhash64(F.col(id_col).cast("long"), text_bytes(text_col))
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, hot_keys: int = 500) -> DataFrame:
     """Left join of ``rows`` to ``table``, whose ``key`` is unique, where a few keys may hold most of ``rows``.
 

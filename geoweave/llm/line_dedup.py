@@ -49,14 +49,14 @@ def pair_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def repeated_runs(text: bytes, borders: list[int], numbers: Iterable[int]) -> list[tuple[int, int]]:
-    """(first line, line after the last) of the runs that repeated pairs add up to, without those of white space alone."""
+    """(first line, line after the last) of the runs that repeated pairs add up to, if two lines or more are visible."""
     runs: list[tuple[int, int]] = []
     for number in sorted(numbers):
         if runs and number <= runs[-1][1]:
             runs[-1] = (runs[-1][0], number + 2)
         else:
             runs.append((number, number + 2))
-    return [(a, b) for a, b in runs if text[borders[a]:borders[b]].strip()]
+    return [(a, b) for a, b in runs if sum(bool(text[borders[i]:borders[i + 1]].strip()) for i in range(a, b)) > 1]
 
 
 def drop_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns one row for each input row: the id, ``n_lines``, ``n_removed`` (lines) and the remaining ``text``.
 
-    Single lines and runs of white space alone always stay.  A null text is empty, with no lines.  Of equal rows
+    Single lines always stay, also with blank lines around them that repeat, and so do blank lines alone.  A null text is empty, with no lines.  Of equal rows
     that repeat an id, all keep or lose the same lines.  An empty table gives an empty result."""
     text = text_bytes(text_col)
     own = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("tag"), text.alias("text"))

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.llm.frames import by_batch, stored, text_bytes
+from geoweave.llm.frames import by_batch, row_key, stored, text_bytes
 
 STATISTICS = ("words", "word_length", "distinct_words", "repeated_words", "capitals", "digits", "marks", "symbols", "bars",
               "line_words", "distinct_lines", "worst_line")
@@ -39,7 +39,7 @@ def statistics(text: bytes) -> list[float]:
 def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = np.array([statistics(t.as_py()) for t in batch.column(1)]).reshape(-1, len(STATISTICS))
-        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in rows.T)], ["id", *STATISTICS])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array(c) for c in rows.T)], ["id", "row", *STATISTICS])
 
 
 Rule = tuple[tuple[int, float, float], ...]
@@ -76,36 +76,43 @@ def learn_rules(sample: DataFrame, trees: int, depth: int, penalty: float) -> tu
     return lasso.intercept, [(w, r) for w, r in zip(lasso.coefficients.toArray().tolist(), rules, strict=True) if w]
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality", sample_rows: int = 20_000, threshold: float = 0.3, trees: int = 20,
-                   depth: int = 4, penalty: float = 0.001) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Score how likely each document is of good quality (label 1), from statistics of its whole text.
 
     The paths of a random forest become rules, a lasso picks and weighs the useful ones, and their sum is compiled
     into one column expression over the statistics.  It learns from about ``sample_rows`` labelled documents at
     most, and never from those whose id, as text, has a CRC-32 divisible by 5: ``held_out`` marks these for tests.
+    The other options are those of ``score_rows``.
 
     Returns one row for each input row: the id, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from
     ``threshold`` on).  A null text counts as empty and is scored like any other.  Null labels are ignored.  Without
     any labels to learn from, every score is 0.5; if all are equal, scores are near that label.  Repeated rows get
-    equal scores, and a null id is not held out."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text"))
-    facts = stored(by_batch(rows, describe, "id long, " + ", ".join(f"{s} double" for s in STATISTICS)), "statistics")
+    equal scores, and a null id is not held out.  An empty table of documents gives an empty result."""
+    return score_rows(docs, labels, id_col, text_col, **options).drop("row")
+
+
+def score_rows(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               label_col: str = "quality", sample_rows: int = 20_000, threshold: float = 0.3, trees: int = 20,
+               depth: int = 4, penalty: float = 0.001) -> DataFrame:
+    """The scores of all documents, each with its ``row`` key."""
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
+    facts = stored(by_batch(rows, describe, "id long, row long, " + ", ".join(f"{s} double" for s in STATISTICS)), "statistics")
     fold = F.crc32(F.col("id").cast("string").cast("binary")) % 5
     known = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("double").alias("label"))
-    known = stored(facts.join(known, "id").filter(fold != 0).drop("id").withColumn("at", F.xxhash64(*STATISTICS)), "labelled")
+    known = stored(facts.join(known, "id").filter(fold != 0).drop("id", "row").withColumn("at", F.xxhash64(*STATISTICS)), "labelled")
     count = known.count()
     share = min(1.0, sample_rows / max(1, count))
     sample = known.filter(F.col("at") <= int((2 * share - 1) * (2 ** 63 - 1))) if share < 1 else known
     intercept, rules = learn_rules(stored(sample, "sample"), trees, depth, penalty) if count else (0.0, [])
     total = reduce(lambda a, b: a + b, [F.lit(w) * rule_column(r) for w, r in rules], F.lit(float(intercept)))
     score = 1 / (1 + F.exp(-total))
-    scored = facts.select(F.col("id").alias(id_col), F.coalesce(fold == 0, F.lit(False)).alias("held_out"), score.alias("score"))
+    scored = facts.select(F.col("id").alias(id_col), "row", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs``, all columns, without those whose predicted quality is 0."""
-    scores = quality_scores(docs, labels, id_col, text_col, **options)
-    poor = scores.filter("predicted = 0").select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(poor, docs[id_col].cast("long") == poor["_id"], "left_anti")
+    """The rows of ``docs``, all columns, without those whose predicted quality is 0.
+
+    Each row is judged by its own text, whatever its id: null and repeated ids make no difference."""
+    poor = score_rows(docs, labels, id_col, text_col, **options).filter("predicted = 0").select("row").distinct()
+    return docs.join(poor, row_key(id_col, text_col) == poor["row"], "left_anti")

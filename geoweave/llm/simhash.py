@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm.components import connected_components
-from geoweave.llm.frames import by_batch, lookup, stored, text_bytes
+from geoweave.llm.frames import by_batch, lookup, row_key, stored, text_bytes
 
 BYTES = 8
 SMALL_LIST = 64
@@ -144,7 +144,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs``, all columns, with the document of the smallest id left of each near-duplicate group."""
-    groups = near_duplicates(docs, id_col, text_col, **options)
-    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id"))
-    return docs.join(dropped, docs[id_col].cast("long") == dropped["_id"], "left_anti")
+    """The rows of ``docs``, all columns, with the document of the smallest id left of each near-duplicate group.
+
+    A row with a null id stays where its group has no other.  Of rows that share an id but not the text, one stays.
+    Rows equal in id and text are one document here and stay or go together."""
+    key = row_key(id_col, text_col)
+    rows = docs.select(key.alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    groups = near_duplicates(rows, "row", "text", **options).select("row", "component_id").distinct()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "id").distinct(), "row").groupBy("component_id").agg(first).select("first.row")
+    return docs.join(kept, key == kept["row"], "left_semi")

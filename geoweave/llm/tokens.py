@@ -6,6 +6,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
@@ -14,6 +15,8 @@ BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: The same splits for texts where no two white-space characters meet; without lookahead it runs much faster.
 SINGLE_SPACE_SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 SPACES = re.compile(r"\s\s")
+#: A run of white space that the split pattern's lookahead may not get through; it gives up at about a million.
+LONG_SPACE = re.compile(r"\s{100000}")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -40,7 +43,8 @@ def encoder(spec: str) -> Callable[[str], np.ndarray]:
     """A function from text to ids, as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them.
 
     For a plain byte-level vocabulary whose ids follow the order of its merges, the same ids come several times
-    faster from ``tiktoken`` with that vocabulary; any other tokenizer is run as it is."""
+    faster from ``tiktoken`` with that vocabulary.  Any other tokenizer, and any text with a very long run of white
+    space, is run as it is."""
     parts = json.loads(spec)
     dtype, vocab = id_type(spec), parts["model"]["vocab"]
     added = {t["content"]: t["id"] for t in parts["added_tokens"]}
@@ -58,13 +62,21 @@ def encoder(spec: str) -> Callable[[str], np.ndarray]:
                            for p in (BYTE_LEVEL_SPLIT, SINGLE_SPACE_SPLIT))
 
         def encode(text: str) -> np.ndarray:
+            if len(text) >= 100_000 and LONG_SPACE.search(text):
+                return plain_encoder(spec)(text)
             if any(a in text for a in added):
                 return np.array(general.encode(text, allowed_special="all"), dtype)
             return np.array((general if SPACES.search(text) else single).encode_ordinary(text), dtype)
 
         return encode
+    return plain_encoder(spec)
+
+
+@lru_cache(maxsize=1)
+def plain_encoder(spec: str) -> Callable[[str], np.ndarray]:
+    """The tokenizer itself."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    own = Tokenizer.from_str(spec)
+    own, dtype = Tokenizer.from_str(spec), id_type(spec)
     return lambda text: np.array(own.encode(text, add_special_tokens=False).ids, dtype)
