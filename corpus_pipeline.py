@@ -34,8 +34,8 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the remaining documents into sequences of 1,024 tokens with an even mixture of sources."""
-    return pack(docs, keep_tokens=True)
+    """Pack the remaining documents into sequences of 1,024 tokens, with equal shares of the sources that aren't used up."""
+    return pack(docs, targets="even", keep_tokens=True)
 
 
 STAGES = [
@@ -48,7 +48,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``data_dir``; what a stage keeps is stored before the next one starts."""
+    """Apply all stages to the documents in ``data_dir``; what a stage keeps is stored before the next one starts.
+
+    Null and repeated ids are allowed, as each row is judged by its own text.  Null texts count as empty.  Rows equal
+    in id and text are exact copies, of which one stays.  Without documents there are no sequences."""
     docs = read_layer(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))

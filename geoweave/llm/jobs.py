@@ -30,8 +30,8 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences of 1,024 tokens."""
-    return pack(read_layer(spark, data_dir, "documents"))
+    """The pieces of all documents in training sequences of 1,024 tokens, with equal shares of all sources."""
+    return pack(read_layer(spark, data_dir, "documents"), targets="even")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ PIECES = pa.schema([("id", pa.int64()), ("queue", pa.string()), ("start", pa.int
                     ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
                     ("offset", pa.int64()), ("tokens", pa.binary())])
 PHASE = "array<struct<begin: long, before: long, amount: long, total: long, origin: long>>"
+MOST_TARGETS = 1000
 _ENCODERS: dict = {}
 
 
@@ -119,15 +120,25 @@ def plan_targets(totals: dict[str, int], targets: Mapping[str, float]) -> list[t
     return list(phases.items())
 
 
+def in_proportion(totals: DataFrame, origin: int) -> DataFrame:
+    """(queue, phases) that spread each queue of ``totals`` over all of them, from the place ``origin`` on."""
+    order = Window.orderBy("queue")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    phase = F.struct(F.lit(0).cast("long").alias("begin"), (F.sum("amount").over(order) - F.col("amount")).alias("before"), "amount",
+                     F.sum("amount").over(whole).alias("total"), F.lit(origin).cast("long").alias("origin"))
+    return totals.select("queue", F.array(phase).alias("phases"))
+
+
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-         length: int = 1024, window_sequences: int = 64, targets: Mapping[str, float] | None = None,
+         length: int = 1024, window_sequences: int = 64, targets: Mapping[str, float] | str | None = None,
          tokenizer: str | None = None, end_id: int = 0, keep_tokens: bool = False) -> DataFrame:
-    """Pack all documents into sequences of ``length`` tokens, mixing the sources evenly.
+    """Pack all documents into sequences of ``length`` tokens with a controlled mixture of their sources.
 
     The documents of a source form its queue.  A deficit round-robin over the queues fills each window, a batch of
     ``window_sequences`` sequences, to the target proportions within one token; ``targets`` gives the share of each
-    source by name, else every source is spread over the whole corpus in proportion to its tokens.  At most
-    1,000 sources can have targets; all others then form one queue, which starts when the named ones have run out.
+    source by name, or is ``"even"`` for equal shares; whenever a source runs out, the others share its part.  Without
+    targets every source is spread over the whole corpus in proportion to its tokens.  At most 1,000 sources can have
+    targets, the largest ones if even; all others start when those have run out.
     Sequences follow each other without gaps, so only the last one is padded.
 
     Returns one row for each piece of a document: the id, its source's ``queue``, ``start`` (ids before it),
@@ -140,8 +151,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
     text = read_tokenizer(tokenizer)
     spec, dtype = spark.sparkContext.broadcast(text), id_type(text)
     queue = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
-    if targets is not None:
-        if len(targets) > 1000:
+    if targets is not None and targets != "even":
+        if len(targets) > MOST_TARGETS:
             raise ValueError("at most 1000 sources can have a target")
         queue = F.when(queue.isin(list(targets)), queue).otherwise(F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
@@ -153,17 +164,21 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
     parts = parts.select("queue", "part", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("ahead"))
     totals = tokens.groupBy("queue").agg(F.sum("length").alias("amount"))
     if targets is None:
-        order = Window.orderBy("queue")
-        one = F.struct(F.lit(0).cast("long").alias("begin"), (F.sum("amount").over(order) - F.col("amount")).alias("before"),
-                       "amount", F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-                       .alias("total"), F.lit(0).cast("long").alias("origin"))
-        phases = totals.select("queue", F.array(one).alias("phases"))
+        phases = in_proportion(totals, 0)
     else:
-        phases = spark.createDataFrame(plan_targets({r.queue: r.amount for r in totals.collect()}, targets),
-                                       f"queue string, phases {PHASE}")
+        named = {r.queue: r.amount for r in totals.orderBy(F.desc("amount"), "queue").limit(MOST_TARGETS + 1).collect()}
+        others = targets == "even" and len(named) > MOST_TARGETS
+        if others:
+            named.popitem()
+        shares = dict.fromkeys(named, 1.0) if targets == "even" else targets
+        phases = spark.createDataFrame(plan_targets(named, shares), f"queue string, phases {PHASE}")
+        if others:
+            rest = totals.join(F.broadcast(phases), "queue", "left_anti")
+            phases = phases.unionByName(in_proportion(rest, sum(named.values())))
     places = stored(parts.join(phases, "queue"), "queue-places")
-    placed = tokens.join(places, ["queue", "part"]).select("id", "queue", (F.col("at") + F.col("ahead")).alias("at"),
-                                                           "ids", "phases")
+    placed = tokens.join(places, ["queue", "part"]).withColumn("at", F.col("at") + F.col("ahead"))
+    own = F.filter("phases", lambda p: (p["begin"] < F.col("at") + F.col("length")) & (p["begin"] + p["amount"] > F.col("at")))
+    placed = placed.select("id", "queue", "at", "ids", own.alias("phases"))
     window = length * window_sequences
     pieces = by_batch(
         placed, lambda b: cut(b, dtype, length, window, keep_tokens),
