@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geoweave.functions import geometry as G
 from geoweave.functions import planar
 from geoweave.operators.components import connected_components
+from geoweave.operators.nearest import nearest_edges
 from geoweave.operators.prepare import LAYER_SRID
 from geoweave.operators.tessellate import with_polygon_validity
 from geoweave.session import read_layer, spread, stored
@@ -158,3 +159,19 @@ def roads_cut_off_by_flood(spark: SparkSession, data_dir: str) -> DataFrame:
                                            F.coalesce("main", F.lit(False)).alias(f"main_{name}")), "node")
     return found.select(F.col("node").alias("node_ufi"), "network_before", "network_after",
                         (F.col("main_before") & ~F.col("main_after")).alias("cut_off"))
+
+
+def address_nearest_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest road segment of every usable address point, and the plane metres to it.
+
+    Addresses at one place, such as the flats of a tower, are looked up once."""
+    addresses = spread(read_layer(spark, data_dir, "addresses").select("ufi", "geometry"))
+    x, y = G.point_xy_from_wkt(F.col("geometry"))
+    addresses = addresses.select("ufi", x.alias("x"), y.alias("y")).where("x IS NOT NULL AND y IS NOT NULL")
+    roads = stored(road_lines(spark, data_dir), "roads")
+    edges = road_edges(roads).select(F.col("ufi").alias("id"), "x0", "y0", "x1", "y1")
+    near = nearest_edges(addresses.select("x", "y").distinct(), edges)
+    names = roads.select(F.col("ufi").alias("id"), "ezi_rdname")
+    near = stored(near.join(names, "id", "left"), "nearest-roads")
+    return addresses.join(near, ["x", "y"], "left").select(
+        "ufi", F.col("id").alias("segment_ufi"), "ezi_rdname", F.col("distance").alias("distance_m"))
