@@ -7,11 +7,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.session import stored
+from geoweave.session import spread, stored
 
 #: Squares overlap by a little more than the distance searched, so rounding can't hide an edge.
 GROWN = 1.001
-WIDEN = 4.0
+WIDEN = 3.0
 
 
 def edge_distance(x: Column, y: Column) -> Column:
@@ -52,7 +52,7 @@ def nearest_edges(points: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``points`` has distinct (x, y) and ``edges`` (id, x0, y0, x1, y1).  Points meet the edges that reach the squares
     around their own, which hold everything within one square's width.  A nearest edge within that distance is final;
-    points without one look again on squares four times as wide.  So most points, which have a road nearby, are done
+    points without one look again on squares three times as wide.  So most points, which have a road nearby, are done
     in the first rounds with few edges each, and no distance is too far.  Of equally near edges the smallest id wins.
     Without edges, ``id`` and ``distance`` are null."""
     points, edges = stored(points.select("x", "y"), "points"), stored(edges, "edges")
@@ -60,16 +60,15 @@ def nearest_edges(points: DataFrame, edges: DataFrame) -> DataFrame:
                                                for f, g in ((F.min, F.least), (F.max, F.greatest)))).first()
     if not box.n:
         return points.select("x", "y", F.lit(None).cast(edges.schema["id"].dataType).alias("id"), F.lit(None).cast("double").alias("distance"))
-    size = max(1.0, math.sqrt((box.max_x - box.min_x) * (box.max_y - box.min_y) / box.n) / 2)
+    size = max(1.0, math.sqrt((box.max_x - box.min_x) * (box.max_y - box.min_y) / box.n))
     found = []
     while True:
         placed = points.withColumn("sx", F.floor(F.col("x") / size)).withColumn("sy", F.floor(F.col("y") / size))
-        met = placed.join(on_squares(edges, size), ["sx", "sy"], "left")
-        best = F.when(F.col("id").isNotNull(), F.struct(edge_distance(F.col("x"), F.col("y")).alias("distance"), "id"))
-        near = stored(met.groupBy("x", "y").agg(F.min(best).alias("best")), "nearest")
-        final = F.coalesce(F.col("best.distance") <= size, F.lit(False))
-        found.append(near.where(final).select("x", "y", "best.id", "best.distance"))
-        points = near.where(~final).select("x", "y")
+        met = on_squares(spread(edges), size).join(placed, ["sx", "sy"])
+        best = F.min(F.struct(edge_distance(F.col("x"), F.col("y")).alias("distance"), "id")).alias("best")
+        near = stored(met.groupBy("x", "y").agg(best).where(F.col("best.distance") <= size), "nearest")
+        found.append(near.select("x", "y", "best.id", "best.distance"))
+        points = stored(points.join(near, ["x", "y"], "left_anti"), "points")
         if points.isEmpty():
             break
         size *= WIDEN
