@@ -13,14 +13,13 @@ from geoweave.functions import cells
 from geoweave.functions import geometry as G
 from geoweave.operators import prepare
 from geoweave.operators.spatial_join import cell_join, chip_pad, contains_join
-from geoweave.operators.tessellate import as_wkb, tessellate, with_polygon_validity
+from geoweave.operators.tessellate import tessellate, with_polygon_validity
 from geoweave.session import built_from, materialize, note_source, overwrite_table, read_layer, stored
 
 RES_POINTS = 9
 RES_FLOOD = 7
 WKT_DECIMALS = 12
 ASHVALE = "%ashvale%"
-# row bounds under which a side is sent to every task
 KESTREL = "KESTREL ROAD"
 
 
