@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -17,13 +17,25 @@ def keep_side(parts: Parts, a: tuple[float, float], b: tuple[float, float]) -> P
     return [[ring for ring in part if len(ring) >= 3] for part in cut if len(part[0]) >= 3]
 
 
+def keep_near(parts: Parts, a: tuple[float, float], b: tuple[float, float]) -> Parts:
+    """The stretches of lines whose segments aren't wholly right of the line from ``a`` to ``b``; segments stay whole."""
+    found = []
+    for (line,) in parts:
+        left = (b[0] - a[0]) * (line[:, 1] - a[1]) - (b[1] - a[1]) * (line[:, 0] - a[0]) >= 0
+        near = left[:-1] | left[1:] if len(line) > 1 else left
+        borders = np.flatnonzero(np.diff(np.r_[False, near, False])).reshape(-1, 2)
+        found += [[line[start:end + 1]] for start, end in borders.tolist()]
+    return found
+
+
 def halved(parts: Parts, columns: tuple[int, int], rows: tuple[int, int], size: float, margin: tuple[float, float],
-           small: int = 0) -> Iterator[tuple[int, int, Parts]]:
+           small: int = 0, keep: Callable = keep_side) -> Iterator[tuple[int, int, Parts]]:
     """(column, row, parts) for every block in the given ranges, first and last, that the outline may reach.
 
     The longer range is halved again and again, and each half keeps the outline up to ``margin`` beyond its border.  So
     the work grows with the outline's length and the logarithm of the number of blocks.  Where the cut leaves edges of its
-    own, they lie outside the block.  Outlines of at most ``small`` vertices are handed to their blocks uncut."""
+    own, they lie outside the block.  Outlines of at most ``small`` vertices are handed to their blocks uncut.  For lines,
+    ``keep`` is ``keep_near``."""
     todo = [(parts, columns, rows)]
     while todo:
         parts, (c0, c1), (r0, r1) = todo.pop()
@@ -38,13 +50,13 @@ def halved(parts: Parts, columns: tuple[int, int], rows: tuple[int, int], size:
         elif c1 - c0 >= r1 - r0:
             middle = (c0 + c1 + 1) // 2
             low, high = middle * size + margin[0], middle * size - margin[0]
-            todo.append((keep_side(parts, (low, 0.0), (low, 1.0)), (c0, middle - 1), (r0, r1)))
-            todo.append((keep_side(parts, (high, 1.0), (high, 0.0)), (middle, c1), (r0, r1)))
+            todo.append((keep(parts, (low, 0.0), (low, 1.0)), (c0, middle - 1), (r0, r1)))
+            todo.append((keep(parts, (high, 1.0), (high, 0.0)), (middle, c1), (r0, r1)))
         else:
             middle = (r0 + r1 + 1) // 2
             low, high = middle * size + margin[1], middle * size - margin[1]
-            todo.append((keep_side(parts, (1.0, low), (0.0, low)), (c0, c1), (r0, middle - 1)))
-            todo.append((keep_side(parts, (0.0, high), (1.0, high)), (c0, c1), (middle, r1)))
+            todo.append((keep(parts, (1.0, low), (0.0, low)), (c0, c1), (r0, middle - 1)))
+            todo.append((keep(parts, (0.0, high), (1.0, high)), (c0, c1), (middle, r1)))
 
 
 def block_range(parts: Parts, size: float, margin: tuple[float, float]) -> tuple[tuple[int, int], tuple[int, int]]:

@@ -1,9 +1,9 @@
 """Cover features with hexagonal cells: one row per feature and cell, with a ``core`` flag and a clipped chip.
 
-Plan: each feature's lon/lat box is cut into blocks of about 48 cell edges (native ``sequence`` + ``explode``),
-the (feature, block) rows are spread over tasks by a hash repartition, and an Arrow-batched task clips the
-feature against every cell whose centre lies in its block.  A large outline therefore fans out over many tasks
-instead of loading one, and every cell is produced by exactly one block.
+Plan: each feature is cut to blocks of about 48 cell edges by repeated halving, the (feature, block) rows are spread
+over tasks by a hash repartition, and an Arrow-batched task clips what lies in a block against every cell centred
+there.  So no row carries a whole large outline, its cells are cut by many tasks, and every cell comes from exactly one
+block.
 """
 
 from __future__ import annotations
@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.functions import hexgrid, planar
-from geoweave.functions.geometry import GEOMETRY, bounds_struct
+from geoweave.functions.geometry import GEOMETRY
+from geoweave.operators.blocks import block_range, halved, keep_near, keep_side
+from geoweave.session import stored
 
 # average hexagon edge at resolution 0, km; every resolution divides it by sqrt(7)
 _EDGE0_KM = 1281.256011
 _KM_PER_DEG = 111.32
 BLOCK_EDGES = 48
+#: Outlines of more vertices than this are cut to their blocks.
+SMALL_OUTLINE = 256
+#: Blocks for each task: a block of an area can hold a thousand cells, one of a line a few dozen.
+AREA_BLOCKS, LINE_BLOCKS = 50, 2000
 
 
 def edge_deg(res: int) -> float:
@@ -307,6 +313,37 @@ def _chip_batches(res: int, pad: float, bsize: float, lines: bool, id_cols: list
     return run
 
 
+def _block_batches(res: int, pad: float, bsize: float, lines: bool, id_cols: list):
+    """Each feature once for every block that it may reach, with what of a large outline lies there."""
+    def run(batches):
+        for batch in batches:
+            take, columns, rows, geoms = [], [], [], []
+            for i, (kind, srid, parts) in enumerate(planar.geometries_from_arrow(batch.column("__g"))):
+                (_, south), (_, north) = (f(np.vstack([r for p in parts for r in p]), axis=0) for f in (np.min, np.max))
+                # a cell centred just outside a block can still reach into it
+                grow = 3 * edge_deg(res) + pad
+                margin = (grow / max(math.cos(math.radians(max(abs(south), abs(north)))), 0.05), grow)
+                large = sum(len(r) for p in parts for r in p) > SMALL_OUTLINE
+                own = [[planar.open_ring(r) for r in p] for p in parts] if large and not lines else parts
+                for bx, by, here in halved(own, *block_range(parts, bsize, margin), bsize, margin, SMALL_OUTLINE, keep_near if lines else keep_side):
+                    take.append(i)
+                    columns.append(bx)
+                    rows.append(by)
+                    geoms.append((kind, srid, here))
+                    if len(take) >= 1000:
+                        yield _block_batch(batch, id_cols, take, columns, rows, geoms)
+                        take, columns, rows, geoms = [], [], [], []
+            if take:
+                yield _block_batch(batch, id_cols, take, columns, rows, geoms)
+    return run
+
+
+def _block_batch(batch: pa.RecordBatch, id_cols: list, take: list, columns: list, rows: list, geoms: list) -> pa.RecordBatch:
+    own = {c: batch.column(c).take(pa.array(take, pa.int64())) for c in id_cols}
+    return pa.RecordBatch.from_pydict(own | {"__g": planar.geometries_to_arrow(geoms), "__bx": pa.array(columns, pa.int32()),
+                                             "__by": pa.array(rows, pa.int32())})
+
+
 def chips_of(parts: list, res: int, *, lines: bool, pad: float = 0.0) -> list[tuple]:
     """(cell, core, kind, chip parts) of one feature, found block by block."""
     size, grow = block_deg(res), 3 * edge_deg(res) + pad
@@ -334,27 +371,13 @@ def tessellate(df: DataFrame, id_cols: list[str], geom_col: str, res: int, *, li
     ``"geometry"`` (struct ``chip_geom``) or ``"both"``.  Features yielding no cell give no rows.
     """
     bsize = block_deg(res)
-    g = F.col(geom_col)
-    # blocks cover the box grown by a few cell edges: a cell centred just outside the box can still overlap
-    # the feature, and its block must be visited
-    e = edge_deg(res)
-    grow_y = F.lit(3 * e + pad)
-    grow_x = grow_y / F.greatest(F.cos(F.radians(F.greatest(F.abs(F.col("__b.s")), F.abs(F.col("__b.n"))))),
-                                 F.lit(0.05))
-    staged = (df.select(*id_cols, g.alias("__g"))
-              .where(F.col("__g").isNotNull() & (F.size("__g.parts") > 0))
-              .withColumn("__b", bounds_struct(F.col("__g")))
-              .withColumn("__bx", F.explode(F.sequence(F.floor((F.col("__b.w") - grow_x) / bsize).cast("int"),
-                                                       F.floor((F.col("__b.e") + grow_x) / bsize).cast("int"))))
-              .withColumn("__by", F.explode(F.sequence(F.floor((F.col("__b.s") - grow_y) / bsize).cast("int"),
-                                                       F.floor((F.col("__b.n") + grow_y) / bsize).cast("int"))))
-              .drop("__b"))
-    # an explicit partition count: clipping is compute-bound, so small inputs must still spread over all
-    # cores instead of being coalesced into one task by adaptive execution
-    n_parts = 2 * df.sparkSession.sparkContext.defaultParallelism
-    staged = staged.repartition(n_parts, *[F.col(c) for c in id_cols], F.col("__bx"), F.col("__by"))
-    fields = [f for f in df.schema.fields if f.name in id_cols]
-    fields = [next(f for f in fields if f.name == c) for c in id_cols]
+    fields = [next(f for f in df.schema.fields if f.name == c) for c in id_cols]
+    whole = df.select(*id_cols, F.col(geom_col).alias("__g")).where(F.col("__g").isNotNull() & (F.size("__g.parts") > 0))
+    kinds = [T.StructField("__g", GEOMETRY), T.StructField("__bx", T.IntegerType()), T.StructField("__by", T.IntegerType())]
+    blocks = stored(whole.mapInArrow(_block_batches(res, pad, bsize, lines, list(id_cols)), T.StructType(fields + kinds)), "outline-blocks")
+    # clipping is compute-bound: the number of tasks follows the number of blocks, and small inputs still use all cores
+    n_parts = max(2 * df.sparkSession.sparkContext.defaultParallelism, blocks.count() // (LINE_BLOCKS if lines else AREA_BLOCKS))
+    staged = blocks.repartition(n_parts, *[F.col(c) for c in id_cols], F.col("__bx"), F.col("__by"))
     out_fields = fields + [T.StructField("cellid", T.LongType()), T.StructField("core", T.BooleanType())]
     out_wkb = chip in ("wkb", "both")
     out_geom = chip in ("geometry", "both")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
 from geoweave.functions import planar
+from geoweave.operators.blocks import block_range, edges_of, halved
 from geoweave.operators.components import connected_components
 from geoweave.operators.nearest import nearest_edges
 from geoweave.operators.prepare import LAYER_SRID
@@ -51,22 +52,11 @@ def road_edges(roads: DataFrame) -> DataFrame:
 
 
 def cut_to_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The edges of each polygon part, cut to the tiles it reaches: first to columns of tiles, then to single ones."""
+    """The edges of each flood outline on every tile that it reaches."""
     for batch in batches:
         for geometry in planar.geometries_from_arrow(batch.column(0)):
-            rows = []
-            for part in geometry[2]:
-                rings = [planar.open_ring(r) for r in part]
-                (x0, y0), (x1, y1) = np.floor(rings[0].min(axis=0) / TILE), np.floor(rings[0].max(axis=0) / TILE)
-                for tx in range(int(x0), int(x1) + 1):
-                    west, east = tx * TILE - OVERLAP, (tx + 1) * TILE + OVERLAP
-                    column = [planar.clip_ring_box(r, west, y0 * TILE - TILE, east, (y1 + 2) * TILE) for r in rings]
-                    for ty in range(int(y0), int(y1) + 1):
-                        chip = [planar.clip_ring_box(r, west, ty * TILE - OVERLAP, east, (ty + 1) * TILE + OVERLAP)
-                                for r in column if len(r)]
-                        edges = [np.hstack([r, np.roll(r, -1, axis=0)]) for r in chip if len(r)]
-                        if edges:
-                            rows.append((tx, ty, np.vstack(edges).ravel()))
+            parts, margin = [[planar.open_ring(r) for r in part] for part in geometry[2]], (OVERLAP, OVERLAP)
+            rows = [(tx, ty, edges_of(own).ravel()) for tx, ty, own in halved(parts, *block_range(parts, TILE, margin), TILE, margin)]
             if rows:
                 tx, ty, edges = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(tx, pa.int64()), pa.array(ty, pa.int64()),
@@ -110,7 +100,7 @@ def wet_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def flooded_stretches(spark: SparkSession, data_dir: str, roads: DataFrame) -> DataFrame:
-    """Wet stretches of road edges, one for each flood part and tile; they may overlap.
+    """Wet stretches of road edges, one for each flood and tile; they may overlap.
 
     Road edges and floods meet on the square tiles that both reach, so no road is held against a whole flood layer."""
     floods = read_layer(spark, data_dir, "flood_extents").select("ufi", "geometry").dropDuplicates(["ufi"])

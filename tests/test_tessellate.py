@@ -3,9 +3,11 @@
 import collections
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from geoweave.functions import hexgrid, planar
+from geoweave.operators import tessellate
 from geoweave.operators.tessellate import chips_of
 from geoweave.plans import vector
 
@@ -62,3 +64,35 @@ def test_chips_of_a_jagged_polygon_are_valid():
             assert all(planar.contains([planar.open_ring(shell)], v) for shell, *holes in parts for h in holes for v in h)
         area = sum(planar.polygon_area(p) for *_, parts in chips for p in parts)
         assert abs(area / planar.polygon_area(rings) - 1) < 1e-9
+
+
+def test_a_large_outline_is_cut_by_many_tasks(spark):
+    """A jagged ring of 200,000 vertices: no row holds much of it, and its cells equal those of the whole outline."""
+    angle = np.linspace(0, 2 * np.pi, 200_000, endpoint=False)
+    radius = 0.12 + 0.008 * np.sin(40 * angle) + 0.0004 * np.sin(9000 * angle)
+    ring = np.stack([145 + radius * np.cos(angle), -37.5 + radius * np.sin(angle)], 1)
+    parts = [[planar.close_ring(ring), planar.close_ring(ring[::-40] * 0.5 + np.array([145, -37.5]) * 0.5)]]
+    table = pa.table({"id": pa.array([1, 2]), "geom": planar.geometries_to_arrow([("Polygon", 4326, parts), None])})
+    seen = []
+    original = tessellate.stored
+    try:
+        tessellate.stored = lambda df, label: seen.append(original(df, label)) or seen[-1]
+        chips = tessellate.tessellate(spark.createDataFrame(table), ["id"], "geom", 9).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        tessellate.stored = original
+    most = seen[0].select(F.max(F.size(F.flatten(F.flatten("__g.parts"))))).first()[0]
+    assert most < 60_000 and len({r.task for r in chips}) > 3
+    whole = {cell: (core, sum(planar.polygon_area(p) for p in own)) for cell, core, _, own in chips_of(parts, 9, lines=False)}
+    assert {r.cellid: r.core for r in chips} == {cell: core for cell, (core, _) in whole.items()}
+    for r in chips:
+        assert abs(sum(planar.polygon_area(p) for p in planar.wkb_decode(r.chip)[-1]) - whole[r.cellid][1]) < 1e-12
+
+
+def test_a_long_line_is_cut_by_many_tasks(spark):
+    along = np.linspace(0, 30, 50_000)
+    line = np.stack([144 + along / 20, -37.5 + 0.2 * np.sin(along)], 1)
+    table = pa.table({"id": pa.array([1]), "geom": planar.geometries_to_arrow([("LineString", 4326, [[line]])])})
+    chips = tessellate.tessellate(spark.createDataFrame(table), ["id"], "geom", 7, lines=True).collect()
+    whole = {cell: sum(planar.line_length(p[0]) for p in own) for cell, _, _, own in chips_of([[line]], 7, lines=True)}
+    found = {r.cellid: sum(planar.line_length(p[0]) for p in planar.wkb_decode(r.chip)[-1]) for r in chips}
+    assert found.keys() == whole.keys() and all(abs(found[c] - n) < 1e-12 for c, n in whole.items())
