@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
 from geoweave.session import materialize, new_output_dir, overwrite_table, read_layer, spread
+from geoweave.sources.geotiff import read_extents
 
 # Band numbers counted from 1: blue, green, red, near infrared.
 BAND_NUMBERS = {1: "B02", 2: "B03", 3: "B04", 4: "B08"}
@@ -180,6 +181,15 @@ def raster_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      "north", "geom")
 
 
+def geotiff_extents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write table ``geotiff_extents``: size, coordinate system and outer edges of every GeoTIFF in ``folder``.
+
+    Only headers are read.  A file that is no GeoTIFF or has no georeference fails the job."""
+    found = read_extents(spark, folder)
+    box = G.as_wkt(G.box(F.col("west"), F.col("south"), F.col("east"), F.col("north"), F.col("srid")), 9)
+    return overwrite_table(found.withColumn("geometry", box), "geotiff_extents")
+
+
 def scene_pixels(t: DataFrame, scene: DataFrame) -> DataFrame:
     """Pixel table (red, green, blue, near infrared, NDVI, pixel centres) of the scenes in ``scene``.
 

@@ -4,7 +4,8 @@ Reading (``format("geotiff")`` after :func:`register`): one row per 64 x 64 bloc
 the top left (edge blocks are smaller), with the georeferencing of the tile table (origin, pixel size, srid,
 nodata).  Files are split into ranges of block rows, one Spark partition each, so a large file is read by
 several tasks.  Strip and tile layouts are read; compression none, Deflate and LZW, with or without the
-horizontal predictor.  Anything else raises.
+horizontal predictor.  Anything else raises.  Filters on scene and band choose the files by name.
+``format("geotiff_extents")`` reads headers alone.
 
 Writing: :func:`write_geotiff` stores one raster as a tiled or stripped file with the chosen compression.
 """
@@ -16,11 +17,12 @@ import struct
 import zlib
 
 import numpy as np
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, In, InputPartition
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField, StructType)
 
 BLOCK = 64
 ROW_BLOCKS_PER_PARTITION = 16
+FILES_PER_PARTITION = 200
 COMPRESSION = {"none": 1, "lzw": 5, "deflate": 8}
 TILE_SCHEMA = StructType([
     StructField("scene_id", StringType()), StructField("band", StringType()),
@@ -118,7 +120,8 @@ def lzw_encode(data: bytes) -> bytes:
 
 # --- reading ---------------------------------------------------------------------------------------------------
 
-def _read_ifd(f):
+def _read_ifd(f, wanted: frozenset[int] | None = None):
+    """Byte order and tags of a file; with ``wanted``, only these, so that long lists of offsets aren't read."""
     head = f.read(8)
     order = "<" if head[:2] == b"II" else ">" if head[:2] == b"MM" else None
     if order is None or struct.unpack(order + "H", head[2:4])[0] != 42:
@@ -129,7 +132,7 @@ def _read_ifd(f):
     entries = [f.read(12) for _ in range(count)]
     for e in entries:
         tag, typ, n = struct.unpack(order + "HHI", e[:8])
-        if typ not in _TYPES:
+        if typ not in _TYPES or (wanted and tag not in wanted):
             continue
         fmt, size = _TYPES[typ]
         raw = e[8:12]
@@ -145,6 +148,30 @@ def _read_ifd(f):
     return order, tags
 
 
+#: Tags for the size and the place of a raster.
+PLACE_TAGS = frozenset({256, 257, 33550, 33922, 34735})
+
+
+def _geo_keys(tags: dict) -> dict[int, int]:
+    """The short values among the georeferencing keys."""
+    keys = tags.get(34735, [])
+    return {keys[k]: keys[k + 3] for k in range(4, len(keys) - 3, 4) if keys[k + 1] == 0}
+
+
+def raster_extent(f, name: str) -> tuple[int, int, int, float, float, float, float]:
+    """(srid, width, height, west, south, east, north) of an open GeoTIFF, from its header alone."""
+    _, tags = _read_ifd(f, PLACE_TAGS)
+    keys = _geo_keys(tags)
+    srid = keys.get(3072) or keys.get(2048)
+    if not srid or 33550 not in tags or 33922 not in tags:
+        raise ValueError(f"{name}: no georeference")
+    (width,), (height,), scale, tie = tags[256], tags[257], tags[33550], tags[33922]
+    # the tie point names a pixel's corner or, if the file says so, its centre
+    half = 0.5 if keys.get(1025) == 2 else 0.0
+    west, north = tie[3] - (tie[0] + half) * scale[0], tie[4] + (tie[1] + half) * scale[1]
+    return srid, width, height, west, north - height * scale[1], west + width * scale[0], north
+
+
 def _raster_info(path: str) -> dict:
     with open(path, "rb") as f:
         order, tags = _read_ifd(f)
@@ -161,11 +188,8 @@ def _raster_info(path: str) -> dict:
         raise ValueError(f"{path}: unsupported layout")
     scale = tags.get(33550, [1.0, 1.0, 0.0])
     tie = tags.get(33922, [0, 0, 0, 0.0, 0.0, 0.0])
-    keys = tags.get(34735, [])
-    srid = None
-    for k in range(4, len(keys), 4):
-        if keys[k] in (3072, 2048) and keys[k + 1] == 0:
-            srid = keys[k + 3]
+    keys = _geo_keys(tags)
+    srid = keys.get(3072, keys.get(2048))
     nodata = tags.get(42113)
     return {
         "order": order, "w": tags[256][0], "h": tags[257][0], "comp": comp, "pred": pred, "tiled": tiled,
@@ -233,10 +257,24 @@ def _files(folder: str) -> list[str]:
 class GeoTiffReader(DataSourceReader):
     def __init__(self, folder: str):
         self.folder = folder
+        self.names: dict[str, set] = {}
+
+    def pushFilters(self, filters):
+        """Take equality filters on scene and band: they choose files by name, and no other file is opened."""
+        for f in filters:
+            column = f.attribute[0] if isinstance(f, (EqualTo, In)) and len(f.attribute) == 1 else None
+            if column in ("scene_id", "band"):
+                values = set(f.value) if isinstance(f, In) else {f.value}
+                self.names[column] = self.names.get(column, values) & values
+            else:
+                yield f
 
     def partitions(self):
         parts = []
         for path in _files(self.folder):
+            own = dict(zip(("scene_id", "band"), _name_parts(path), strict=True))
+            if any(own[column] not in values for column, values in self.names.items()):
+                continue
             info = _raster_info(path)
             step = BLOCK * ROW_BLOCKS_PER_PARTITION
             for r0 in range(0, info["h"], step):
@@ -267,13 +305,54 @@ class GeoTiffDataSource(DataSource):
         return TILE_SCHEMA
 
     def reader(self, schema):
-        for path in _files(self.options["path"]):
-            _raster_info(path)
         return GeoTiffReader(self.options["path"])
 
 
+class _Headers(InputPartition):
+    def __init__(self, paths: list[str]):
+        super().__init__(paths)
+        self.paths = paths
+
+
+class HeaderReader(DataSourceReader):
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def partitions(self):
+        paths = _files(self.folder)
+        return [_Headers(paths[i:i + FILES_PER_PARTITION]) for i in range(0, len(paths), FILES_PER_PARTITION)] or [_Headers([])]
+
+    def read(self, part: _Headers):
+        for path in part.paths:
+            with open(path, "rb") as f:
+                yield (os.path.basename(path), *raster_extent(f, path))
+
+
+class HeaderDataSource(DataSource):
+    """``format("geotiff_extents")``: size, place and coordinate system of each GeoTIFF in a folder, without its pixels."""
+
+    @classmethod
+    def name(cls):
+        return "geotiff_extents"
+
+    def schema(self):
+        return "file string, srid int, width int, height int, west double, south double, east double, north double"
+
+    def reader(self, schema):
+        return HeaderReader(self.options["path"])
+
+
 def register(spark) -> None:
+    """Make the formats known; their filters are only pushed down where the session allows it."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(GeoTiffDataSource)
+    spark.dataSource.register(HeaderDataSource)
+
+
+def read_extents(spark, folder: str):
+    """One row for each GeoTIFF in ``folder``: file, srid, width, height, west, south, east, north."""
+    register(spark)
+    return spark.read.format("geotiff_extents").load(folder)
 
 
 def read_geotiffs(spark, folder: str):
