@@ -16,7 +16,7 @@ def ndvi_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vegetation index of every scene over each locality that it reaches, with the time of the scene.
 
     Scenes whose red and near-infrared grids differ go to table ``quarantine_ndvi_by_locality``."""
-    tiles, mismatched = raster.aligned_tiles(raster.tiles(spark, data_dir), {"red": raster.RED, "nir": raster.NIR})
+    tiles, mismatched = raster.aligned_tiles(raster.tile_rows(spark, data_dir), {"red": raster.RED, "nir": raster.NIR})
     overwrite_table(mismatched, "quarantine_ndvi_by_locality")
     areas = localities_4326(spark, data_dir).where(F.col("reason").isNull()).select("ufi", "locality", "geom")
     found = index_by_area(tiles, areas, "ufi", "geom").withColumnRenamed("area", "locality_ufi")

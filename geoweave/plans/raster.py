@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
-from geoweave.session import materialize, new_output_dir, overwrite_table, read_layer, spread
+from geoweave.session import materialize, new_output_dir, overwrite_table, read_layer, spread, stored
 from geoweave.sources.geotiff import read_extents
 
 # Band numbers counted from 1: blue, green, red, near infrared.
@@ -23,7 +23,12 @@ TILE_KEY = ["scene_id", "band", "col0", "row0"]
 
 def tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tile table with repeated tiles counted once."""
-    return spread(read_layer(spark, data_dir, "band_tiles")).dropDuplicates(TILE_KEY)
+    return tile_rows(spark, data_dir).dropDuplicates(TILE_KEY)
+
+
+def tile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tile table as it is, repeated tiles included."""
+    return spread(read_layer(spark, data_dir, "band_tiles"))
 
 
 def raster_band(spark: SparkSession, data_dir: str, band: int = 3) -> DataFrame:
@@ -89,6 +94,22 @@ def grid_check(t: DataFrame, bands: list[str]) -> DataFrame:
         "scene_id", ((F.col("n_grids") == 1) & (F.col("consistent") == 1)).alias("aligned"))
 
 
+def side_by_side(t: DataFrame, bands: dict[str, str]) -> DataFrame:
+    """One row for each tile position that all ``bands`` have, with ``<name>_s`` and ``<name>_nd`` for each band.
+
+    The tiles are read and shuffled once, whatever the number of bands, and repeated tiles count once."""
+    def own(code: str) -> F.Column:
+        return F.first(F.when(F.col("band") == code, F.struct("samples", "nodata")), ignorenulls=True)
+
+    place = [F.min(c).alias(c) for c in ("srid", "x0", "y0", "dx", "dy")]
+    grouped = t.where(F.col("band").isin(*bands.values())).groupBy("scene_id", "col0", "row0", "width", "height").agg(
+        *place, *(own(code).alias(f"_{name}") for name, code in bands.items()))
+    for name in bands:
+        grouped = grouped.where(F.col(f"_{name}").isNotNull())
+    return grouped.select("scene_id", "col0", "row0", "width", "height", "srid", "x0", "y0", "dx", "dy", *(
+        F.col(f"_{name}.{field}").alias(f"{name}_{short}") for name in bands for field, short in (("samples", "s"), ("nodata", "nd"))))
+
+
 def aligned_tiles(t: DataFrame, bands: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """Tiles of the named bands joined side by side (one row per scene and tile position), only for scenes
     whose bands share a grid; also the quarantine of scenes whose grids differ.  ``bands`` maps an output
@@ -96,14 +117,8 @@ def aligned_tiles(t: DataFrame, bands: dict[str, str]) -> tuple[DataFrame, DataF
     check = grid_check(t, list(bands.values()))
     ok = check.where("aligned").select("scene_id")
     quarantine = check.where(~F.col("aligned")).select("scene_id", F.lit("band grids differ").alias("reason"))
-    joined = None
-    for name, code in bands.items():
-        side = t.where(F.col("band") == code).select(
-            "scene_id", "col0", "row0", "width", "height",
-            *([F.col("srid"), F.col("x0"), F.col("y0"), F.col("dx"), F.col("dy")] if joined is None else []),
-            F.col("samples").alias(f"{name}_s"), F.col("nodata").alias(f"{name}_nd"))
-        joined = side if joined is None else joined.join(side, ["scene_id", "col0", "row0", "width", "height"])
-    return joined.join(ok, "scene_id", "left_semi"), quarantine
+    joined = side_by_side(t.join(ok, "scene_id", "left_semi"), bands)
+    return joined, quarantine
 
 
 def joined_pixels(t: DataFrame, names: list[str]) -> DataFrame:
@@ -119,7 +134,7 @@ def joined_pixels(t: DataFrame, names: list[str]) -> DataFrame:
 
 def join_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Red, green and blue samples side by side, one row per scene and pixel; mismatched scenes quarantined."""
-    t, quarantine = aligned_tiles(tiles(spark, data_dir), {"red": RED, "green": GREEN, "blue": BLUE})
+    t, quarantine = aligned_tiles(tile_rows(spark, data_dir), {"red": RED, "green": GREEN, "blue": BLUE})
     overwrite_table(quarantine, "quarantine_join_bands")
     return joined_pixels(t, ["red", "green", "blue"]).select("scene_id", "col", "row", "red", "green", "blue")
 
@@ -133,7 +148,7 @@ def ndvi(nir: F.Column, red: F.Column, nir_nodata: F.Column, red_nodata: F.Colum
 
 def raster_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vegetation index of every pixel present in both red and near infrared on one grid."""
-    t, quarantine = aligned_tiles(tiles(spark, data_dir), {"red": RED, "nir": NIR})
+    t, quarantine = aligned_tiles(tile_rows(spark, data_dir), {"red": RED, "nir": NIR})
     overwrite_table(quarantine, "quarantine_raster_ndvi")
     px = joined_pixels(t, ["red", "nir"])
     return px.select("scene_id", "col", "row", "red", "nir",
@@ -142,20 +157,23 @@ def raster_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raster_rgb_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Red, green and blue scaled to 0..1 with one minimum and maximum per scene over all three bands."""
-    t, _ = aligned_tiles(tiles(spark, data_dir), {"red": RED, "green": GREEN, "blue": BLUE})
-    px = joined_pixels(t, ["red", "green", "blue"])
+    t, _ = aligned_tiles(tile_rows(spark, data_dir), {"red": RED, "green": GREEN, "blue": BLUE})
+    names = ["red", "green", "blue"]
+
+    def data(samples: F.Column, nodata: F.Column) -> F.Column:
+        return F.filter(samples, lambda v: nodata.isNull() | (v != nodata))
 
-    def valid(n):
-        return F.when(F.col(f"{n}_nd").isNull() | (F.col(n) != F.col(f"{n}_nd")), F.col(n))
+    own = [data(F.col(f"{n}_s"), F.col(f"{n}_nd")) for n in names]
 
-    rng = px.groupBy("scene_id").agg(
-        F.least(*[F.min(valid(n)) for n in ("red", "green", "blue")]).alias("lo"),
-        F.greatest(*[F.max(valid(n)) for n in ("red", "green", "blue")]).alias("hi"))
-    px = px.join(rng, "scene_id")
+    # the range comes from the packed tiles and goes back to them, so no pixel is shuffled
+    t = stored(t, "colour-tiles")
+    span = t.groupBy("scene_id").agg(F.min(F.least(*map(F.array_min, own))).alias("lo"), F.max(F.greatest(*map(F.array_max, own))).alias("hi"))
+    px = joined_pixels(t.join(span, "scene_id"), names)
 
     def scaled(n):
-        span = (F.col("hi") - F.col("lo")).cast("double")
-        return F.when((span != 0) & valid(n).isNotNull(), (F.col(n) - F.col("lo")).cast("double") / span)
+        valid = F.col(f"{n}_nd").isNull() | (F.col(n) != F.col(f"{n}_nd"))
+        width = (F.col("hi") - F.col("lo")).cast("double")
+        return F.when((width != 0) & valid, (F.col(n) - F.col("lo")).cast("double") / width)
 
     return px.select("scene_id", "col", "row", scaled("red").alias("r"), scaled("green").alias("g"),
                      scaled("blue").alias("b"))
@@ -200,13 +218,7 @@ def scene_pixels(t: DataFrame, scene: DataFrame) -> DataFrame:
     t = t.join(grid_check(t, list(bands.values())), "scene_id").withColumn(
         "scene_id", F.when(F.col("aligned"), F.col("scene_id")).otherwise(
             F.raise_error(F.concat(F.lit("band grids differ in scene "), F.col("scene_id")))))
-    joined = None
-    for name, code in bands.items():
-        side = t.where(F.col("band") == code).select(
-            "scene_id", "col0", "row0", "width", "height",
-            *([F.col("x0"), F.col("y0"), F.col("dx"), F.col("dy")] if joined is None else []),
-            F.col("samples").alias(f"{name}_s"), F.col("nodata").alias(f"{name}_nd"))
-        joined = side if joined is None else joined.join(side, ["scene_id", "col0", "row0", "width", "height"])
+    joined = side_by_side(t, bands)
     px = joined_pixels(joined, list(bands))
     x = F.col("x0") + (F.col("i") + 0.5) * F.col("dx")
     y = F.col("y0") + (F.col("j") + 0.5) * F.col("dy")

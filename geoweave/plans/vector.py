@@ -248,7 +248,8 @@ def join_line_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def assets_on_kestrel_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road assets sharing a resolution-9 cell with a segment named exactly 'KESTREL ROAD'; writes the named
     road's segment cells as ``kestrel_road_linestring``."""
-    segs = _segments_4326(spark, data_dir).where(F.col("ezi_rdname") == F.lit(KESTREL))
+    named = read_layer(spark, data_dir, "road_segments").where(F.col("ezi_rdname") == F.lit(KESTREL))
+    segs = prepare.shape_layer(named, ("LineString", "MultiLineString"))
     uniq = _copies(segs.where(F.col("reason").isNull()).select(*SEGMENT_ATTRS, "geom"), "ufi")
     chips = tessellate(uniq.select("ufi", "geom"), ["ufi"], "geom", RES_POINTS, lines=True)
     road_cells = _expand(chips.join(uniq.withColumn("geom_4326", _wkt(F.col("geom"))).drop("geom"), "ufi"))
