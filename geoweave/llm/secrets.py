@@ -15,29 +15,37 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]++", lambda m: F.length(m) >= 18),
     "hex": (r"[0-9a-f]{16,}+", lambda m: F.lit(True)),
 }
-#: Strings that look random but are no secrets: words, numbers, UUIDs, checksums with their name.
-ALLOWED = (r"^[A-Za-z/_-]+$", r"^[0-9+/=_-]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-           r"(?i)^(md5|sha[0-9]+)[-=]")
+#: Stretches that look random but are no secrets: letters alone, as in long words, and digits alone.
+ALLOWED = (r"^[A-Za-z]+$", r"^[0-9]+$")
 #: Parts of a string that are no secrets, whatever stands beside them.
 HARMLESS = r"(?i)0123456789|abcdefghij|example"
 WINDOW = 20
-#: Pieces of a run that may be random, each with the characters after it that complete the windows over its end.
-PIECE = rf"[A-Za-z0-9+/=_-]{{{WINDOW},256}}+(?=([A-Za-z0-9+/=_-]{{0,{WINDOW - 1}}}+))"
+#: Pieces of a run of letters and digits, each with the characters after it that complete the windows over its end.
+#: All other characters separate the parts of addresses, paths, ids and titles, which are judged one by one.
+PIECE = rf"[A-Za-z0-9]{{{WINDOW},256}}+(?=([A-Za-z0-9]{{0,{WINDOW - 1}}}+))"
 #: Least entropy, in bits for each character of a window, by class of characters.
-LEAST = {"^[0-9A-Fa-f]+$": 3.0, "^[0-9A-Za-z]+$": 3.8, "": 3.9}
+LEAST = {"^[0-9A-Fa-f]+$": 3.0, "": 3.8}
 
 
-def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy of ``window`` consecutive characters.
+def looks_secret(value: Column, allowed: Sequence[str], window: int = WINDOW) -> Column:
+    """Whether any ``window`` consecutive characters have a high Shannon entropy for their class of characters.
 
     The first window's counts are taken once.  Each step then changes only the counts of the character that leaves
-    and the one that enters, and with them the sum of n log2(n) that the entropy follows from."""
+    and the one that enters, and with them the sum of n log2(n) that the entropy follows from.  Class and allowed
+    patterns are those of the window itself, so it doesn't matter where a long string was cut."""
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
     def count(part: Column, char: Column) -> Column:
         return F.length(part) - F.length(F.replace(part, char, F.lit("")))
 
+    def secret(part: Column, total: Column) -> Column:
+        least = F.coalesce(*(F.when(part.rlike(p), F.lit(bits)) for p, bits in LEAST.items()))
+        high = F.log2(F.lit(float(window))) - total / window >= least
+        for pattern in allowed:
+            high = high & ~part.rlike(pattern)
+        return high
+
     first = F.substring(value, 1, window)
     total = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda s, c: s + F.when(c == "", 0.0).otherwise(weight(count(first, c))))
 
@@ -46,20 +54,11 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
         leaves, enters = F.substring(value, i, F.lit(1)), F.substring(value, i + window, F.lit(1))
         out, into = count(shared, leaves), count(shared, enters)
         now = state["sum"] - weight(out + 1) + weight(out) + weight(into + 1) - weight(into)
-        return F.struct(now.alias("sum"), F.least(state["least"], now).alias("least"))
+        found = state["found"] | secret(F.substring(value, i + 1, F.lit(window)), now)
+        return F.struct(now.alias("sum"), found.alias("found"))
 
     steps = F.when(F.length(value) > window, F.sequence(F.lit(1), F.length(value) - window)).otherwise(F.array().cast("array<int>"))
-    least = F.aggregate(steps, F.struct(total.alias("sum"), total.alias("least")), slide)["least"]
-    return F.log2(F.lit(float(window))) - least / window
-
-
-def looks_secret(value: Column, allowed: Sequence[str]) -> Column:
-    """Whether a string's entropy is high for its class of characters and no allowed pattern explains it."""
-    least = F.coalesce(*(F.when(value.rlike(p), F.lit(bits)) for p, bits in LEAST.items()))
-    fine = F.lit(False)
-    for pattern in allowed:
-        fine = fine | value.rlike(pattern)
-    return F.when(fine, False).otherwise(highest_entropy(value) >= least)
+    return F.aggregate(steps, F.struct(total.alias("sum"), secret(first, total).alias("found")), slide)["found"]
 
 
 def blank(text: Column, pattern: str, valid: Callable[[Column], Column]) -> Column:
@@ -89,11 +88,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns one row for each input row: the id, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (a digest of
     the spans of these kinds), and ``spans``, all of them as kind:start:end in code points.  Kind ``random`` marks
-    further strings of 20 to 256 characters with a window of high entropy.  Longer runs are judged in such pieces, and
-    once more around each cut, so these spans may overlap.  What other spans or harmless words cover is left out
-    first, and the rest of the string is judged.  Strings that match ``allowed`` are never ``random``.
+    further runs of 20 to 256 letters and digits with a window of high entropy.  Longer runs are judged in such pieces,
+    and once more around each cut, so these spans may overlap.  What other spans or harmless words cover is left out
+    first, and the rest of the run is judged.  Windows that match ``allowed`` are never secret.
 
-    A null text is empty, without spans.  Rows that repeat an id each get their own result."""
+    A null text is empty, without spans.  Rows that repeat an id each get their own result.  An empty table gives an
+    empty result."""
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
     found = all_spans(rows, "_text", KINDS).withColumn("_base", F.array_sort(F.concat(*KINDS)))
     for pattern, valid in [*KINDS.values(), (HARMLESS, lambda m: F.lit(True))]:

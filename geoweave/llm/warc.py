@@ -6,6 +6,7 @@ import hashlib
 import io
 import zlib
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,13 +28,13 @@ READ = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payl
 NO_PAGE = b"null"
 
 
-def record(kind: str, page: bytes, url: bytes, payload: bytes, digest: str, refers: int | None = None,
+def record(kind: str, page: bytes, url: bytes, date: bytes, payload: bytes, digest: str, refers: int | None = None,
            size: int | None = None) -> bytes:
     """One WARC record; a revisit keeps the HTTP header of the response and leaves out its body."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % (
         len(payload) if size is None else size)
     head = [b"WARC/1.1", b"WARC-Type: " + kind.encode(), b"WARC-Record-ID: <urn:page:%s>" % page,
-            b"WARC-Target-URI: " + url, b"WARC-Payload-Digest: sha256:" + digest.encode(),
+            b"WARC-Date: " + date, b"WARC-Target-URI: " + url, b"WARC-Payload-Digest: sha256:" + digest.encode(),
             b"Content-Type: application/http; msgtype=response"]
     if refers is not None:
         head += [b"WARC-Refers-To: <urn:page:%d>" % refers,
@@ -42,7 +43,7 @@ def record(kind: str, page: bytes, url: bytes, payload: bytes, digest: str, refe
     return b"\r\n".join(head) + b"\r\n\r\n" + http + payload + b"\r\n\r\n"
 
 
-def write_crawl(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def write_crawl(batches: Iterable[pa.RecordBatch], folder: str, date: bytes) -> Iterator[pa.RecordBatch]:
     """Write a partition's pages as responses to one archive that is a single gzip stream; a row for each record."""
     store, root = fs.FileSystem.from_uri(folder)
     name, out, stream, number = f"{root}/{uuid4().hex}.warc.gz", BatchWriter(RECORDS), None, 0
@@ -52,7 +53,7 @@ def write_crawl(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.R
             stream, squeeze = store.open_output_stream(name, compression=None), zlib.compressobj(1, zlib.DEFLATED, 31)
         digest = hashlib.sha256(payload)
         key = NO_PAGE if page is None else b"%d" % page
-        stream.write(squeeze.compress(record("response", key, one_line(url), payload, digest.hexdigest())))
+        stream.write(squeeze.compress(record("response", key, one_line(url), date, payload, digest.hexdigest())))
         yield from out.add((name, number, page, digest.digest(), len(payload)))
         number += 1
     if stream is not None:
@@ -135,7 +136,7 @@ def normalise(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.Rec
                 page, url = fields[b"WARC-Record-ID"][10:-1], fields[b"WARC-Target-URI"]
                 digest = fields[b"WARC-Payload-Digest"][7:].decode()
                 again = number in first
-                data = record("revisit" if again else "response", page, url, b"" if again else payload, digest,
+                data = record("revisit" if again else "response", page, url, fields[b"WARC-Date"], b"" if again else payload, digest,
                               first.get(number), size)
                 squeeze = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
                 member = squeeze.compress(data) + squeeze.flush()
@@ -167,19 +168,21 @@ def read_members(batches: Iterable[pa.RecordBatch], folder: str, keep_payload: b
 
 
 def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                   least_bytes: int = 100) -> tuple[DataFrame, str]:
+                   least_bytes: int = 100, date: str | None = None) -> tuple[DataFrame, str]:
     """Write each page as a WARC record and return the archives (file, index, records) and their folder.
 
     The pages are first written as a crawler does, one gzip stream for each partition.  Each stream is then inflated
     once and rewritten record by record.  Of pages with equal payloads of ``least_bytes`` or more, the one with the
     smallest id is a response and the others are revisits that refer to it; smaller payloads are always responses.
+    Every record is dated ``date``, such as 2024-05-31T12:00:00Z, by default the time when the job starts.
 
     A null page is an empty payload.  A page with a null id is a response, unless a page with an id has its payload.
     Rows that repeat an id refer to that id, and one of them stays a response.  No pages give no archives."""
     folder = new_output_dir(pages.sparkSession, "archives")
+    when = (date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")).encode()
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                         text_bytes(html_col).alias("payload"))
-    written = stored(by_batch(rows, lambda b: write_crawl(b, folder),
+    written = stored(by_batch(rows, lambda b: write_crawl(b, folder, when),
                               "file string, number long, page_id long, digest binary, size long"), "records")
     place = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "file", "number")
     first = written.filter(F.col("size") >= least_bytes).groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
