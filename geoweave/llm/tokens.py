@@ -66,7 +66,7 @@ def encoder(spec: str) -> Callable[[str], np.ndarray]:
                 return plain_encoder(spec)(text)
             if any(a in text for a in added):
                 return np.array(general.encode(text, allowed_special="all"), dtype)
-            return np.array((general if SPACES.search(text) else single).encode_ordinary(text), dtype)
+            return (general if SPACES.search(text) else single).encode_to_numpy(text, disallowed_special=()).astype(dtype)
 
         return encode
     return plain_encoder(spec)
