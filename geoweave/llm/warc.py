@@ -18,8 +18,8 @@ from geoweave.llm.frames import BatchWriter, by_batch, lookup, rows_of, stored,
 from geoweave.session import new_output_dir
 
 CHUNK = 1 << 20
-#: Compression of the final archives: close to the default level in size, at half its time.
-LEVEL = 3
+#: Compression of the final archives: the fastest level, about a twentieth larger than level 4.
+LEVEL = 1
 RECORDS = pa.schema([("file", pa.string()), ("number", pa.int64()), ("page_id", pa.int64()), ("digest", pa.binary()),
                      ("size", pa.int64())])
 ARCHIVES = pa.schema([("file", pa.string()), ("index", pa.string()), ("records", pa.int64())])
