@@ -327,7 +327,7 @@ def flood_exposure_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     and how many distinct flood incidents reach them.
 
     Both memberships come from exact point-in-polygon joins on cells; the counts are distinct address ids, so
-    copies and addresses in overlapping flood polygons count once.  Localities without addresses are left out."""
+    copies and addresses in overlapping flood polygons count once.  Localities without addresses show 0."""
     pts = address_points(spark, data_dir).where(F.col("reason").isNull())
     locs = localities_4326(spark, data_dir).where(F.col("reason").isNull()).select(
         F.col("ufi").alias("locality_ufi"), "locality", "geom")
@@ -341,6 +341,6 @@ def flood_exposure_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     held = homes.groupBy(*key).agg(F.count_distinct("ufi").alias("n_addresses"))
     hit = homes.join(flooded, "ufi").groupBy(*key).agg(
         F.count_distinct("ufi").alias("n_flooded"), F.count_distinct("incident_n").alias("n_incidents"))
-    return held.join(hit, key, "left").select(
-        *key, "n_addresses", F.coalesce("n_flooded", F.lit(0)).alias("n_flooded"),
+    return locs.select(*key).join(held, key, "left").join(hit, key, "left").select(
+        *key, F.coalesce("n_addresses", F.lit(0)).alias("n_addresses"), F.coalesce("n_flooded", F.lit(0)).alias("n_flooded"),
         F.coalesce("n_incidents", F.lit(0)).alias("n_incidents"))
