@@ -157,6 +157,24 @@ def utm_inverse_np(easting, northing, zone: int, south: bool):
     return lon0 + np.degrees(lam), lat
 
 
+def utm_forward_np(lon, lat, zone: int, south: bool):
+    """UTM metres on WGS84 from degrees (series to n^4, below a millimetre within a zone)."""
+    n = _WGS_F / (2.0 - _WGS_F)
+    scale = 0.9996 * _WGS_A / (1.0 + n) * (1.0 + n ** 2 / 4.0 + n ** 4 / 64.0)
+    alpha = [n / 2.0 - 2.0 * n ** 2 / 3.0 + 5.0 * n ** 3 / 16.0 + 41.0 * n ** 4 / 180.0,
+             13.0 * n ** 2 / 48.0 - 3.0 * n ** 3 / 5.0 + 557.0 * n ** 4 / 1440.0,
+             61.0 * n ** 3 / 240.0 - 103.0 * n ** 4 / 140.0,
+             49561.0 * n ** 4 / 161280.0]
+    ecc = math.sqrt(_WGS_F * (2.0 - _WGS_F))
+    sin = np.sin(np.radians(lat))
+    t = np.sinh(np.arctanh(sin) - ecc * np.arctanh(ecc * sin))
+    lam = np.radians(np.asarray(lon, dtype=float) - ((zone - 1) * 6 - 180 + 3))
+    xi, eta = np.arctan2(t, np.cos(lam)), np.arctanh(np.sin(lam) / np.sqrt(1.0 + t * t))
+    north = xi + sum(a * np.sin(2 * j * xi) * np.cosh(2 * j * eta) for j, a in enumerate(alpha, start=1))
+    east = eta + sum(a * np.cos(2 * j * xi) * np.sinh(2 * j * eta) for j, a in enumerate(alpha, start=1))
+    return 500000.0 + scale * east, (10000000.0 if south else 0.0) + scale * north
+
+
 def utm_zone(srid: int) -> tuple[int, bool]:
     """Zone and hemisphere of a WGS84 UTM code (326zz north, 327zz south)."""
     if 32601 <= srid <= 32660:
@@ -224,7 +242,7 @@ def convert(x: np.ndarray, y: np.ndarray, source: int | None, target: int) -> tu
     if target == 3857:
         return WEB_R * np.radians(x), WEB_R * np.arcsinh(np.tan(np.radians(y)))
     if target != 4326:
-        raise ValueError(f"unsupported coordinate system {target}")
+        return utm_forward_np(x, y, *utm_zone(target))
     return x, y
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
+from geoweave.operators.map_tiles import vegetation_tiles
+from geoweave.operators.outlines import data_outlines
 from geoweave.session import materialize, new_output_dir, overwrite_table, read_layer, spread, stored
 from geoweave.sources.geotiff import read_extents
 
@@ -155,6 +157,11 @@ def raster_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
                      ndvi(F.col("nir"), F.col("red"), F.col("nir_nd"), F.col("red_nd")).alias("ndvi"))
 
 
+def vegetation_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vegetation index of every stored scene as web-map tiles at zooms 0 to 14."""
+    return vegetation_tiles(tile_rows(spark, data_dir), RED, NIR).withColumnRenamed("value", "ndvi")
+
+
 def raster_rgb_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Red, green and blue scaled to 0..1 with one minimum and maximum per scene over all three bands."""
     t, _ = aligned_tiles(tile_rows(spark, data_dir), {"red": RED, "green": GREEN, "blue": BLUE})
@@ -199,6 +206,11 @@ def raster_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      "north", "geom")
 
 
+def scene_data_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outline of the pixels of every raster that hold data, so that searches can skip a scene's empty corners."""
+    return data_outlines(tile_rows(spark, data_dir))
+
+
 def geotiff_extents(spark: SparkSession, folder: str) -> DataFrame:
     """Write table ``geotiff_extents``: size, coordinate system and outer edges of every GeoTIFF in ``folder``.
 
