@@ -72,24 +72,31 @@ def cell_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.select("cellid", cells.boundary(F.col("cellid")).alias("boundary"))
 
 
-def _silver_points(spark, data_dir, layer: str, keep: list[str], table: str) -> DataFrame:
-    pts = prepare.point_layer(read_layer(spark, data_dir, layer))
+ADDRESS_COLUMNS = ["ufi", "pfi", "property_pfi", "ezi_address", "locality_name", "postcode"]
+
+
+def silver_rows(raw: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Usable points of a raw layer in lon/lat with their resolution-9 cell, and the other rows with the reason."""
+    pts = prepare.point_layer(raw)
     bad = pts.where(F.col("reason").isNotNull()).select(*keep, "geometry", "reason")
+    return pts.where(F.col("reason").isNull()).select(
+        *keep, "lon", "lat", _wkt(G.point(F.col("lon"), F.col("lat"), 4326)).alias("geom_4326"), "h3"), bad
+
+
+def silver_points(raw: DataFrame, keep: list[str], table: str) -> DataFrame:
+    good, bad = silver_rows(raw, keep)
     overwrite_table(bad, f"quarantine_{table}")
-    good = pts.where(F.col("reason").isNull()).select(
-        *keep, "lon", "lat", _wkt(G.point(F.col("lon"), F.col("lat"), 4326)).alias("geom_4326"), "h3")
     return overwrite_table(good, table)
 
 
 def silver_addresses_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``silver_address``: usable address points in lon/lat with their resolution-9 cell."""
-    keep = ["ufi", "pfi", "property_pfi", "ezi_address", "locality_name", "postcode"]
-    return _silver_points(spark, data_dir, "addresses", keep, "silver_address")
+    return silver_points(read_layer(spark, data_dir, "addresses"), ADDRESS_COLUMNS, "silver_address")
 
 
 def silver_road_assets_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``silver_road_infra``: usable road-asset points in lon/lat with their resolution-9 cell."""
-    table = _silver_points(spark, data_dir, "road_assets", ["ufi", "pfi", "ftype_code"], "silver_road_infra")
+    table = silver_points(read_layer(spark, data_dir, "road_assets"), ["ufi", "pfi", "ftype_code"], "silver_road_infra")
     note_source(spark, "silver_road_infra", data_dir)
     return table
 
