@@ -197,9 +197,9 @@ def _reproject_batch(geom, fn, srid: int):
     x2, y2 = fn(xy.field("x").to_numpy(zero_copy_only=False), xy.field("y").to_numpy(zero_copy_only=False))
     new_xy = pa.StructArray.from_arrays([pa.array(x2, pa.float64()), pa.array(y2, pa.float64())],
                                         fields=list(xy.type))
-    new_verts = pa.ListArray.from_arrays(verts.offsets, new_xy)
-    new_rings = pa.ListArray.from_arrays(rings.offsets, new_verts)
-    new_parts = pa.ListArray.from_arrays(parts.offsets, new_rings)
+    new_verts = pa.ListArray.from_arrays(verts.offsets, new_xy, type=verts.type)
+    new_rings = pa.ListArray.from_arrays(rings.offsets, new_verts, type=rings.type)
+    new_parts = pa.ListArray.from_arrays(parts.offsets, new_rings, type=parts.type)
     n = len(geom)
     return pa.StructArray.from_arrays(
         [geom.field("kind"), pa.array([srid] * n, pa.int32()), new_parts],
