@@ -57,6 +57,6 @@ def compact_join(points: DataFrame, polys: DataFrame, *, geom: str = "geom", lon
     sizes = sorted(r.resolution for r in cover.select("resolution").distinct().collect())
     own = F.array(*(cells.to_parent(F.col(cell), r) for r in sizes)) if sizes else F.array().cast("array<bigint>")
     points = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).withColumn("__cell", F.explode(own))
-    inside = F.col("core") | G.contains_point(F.col("chip_geom"), F.col(lon), F.col(lat))
+    inside = F.col("core") | G.chip_contains(F.col("chip_geom"), F.col(lon), F.col(lat))
     hits = points.join(cover, "__cell").where(inside).drop("__cell", "core", "chip_geom", "resolution")
     return hits.join(keyed, "__pid").drop("__pid")

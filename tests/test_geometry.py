@@ -55,6 +55,21 @@ def test_contains_excludes_boundary_and_holes(spark):
     assert got == [e for _, _, e in pts]
 
 
+def test_chip_test_equals_the_point_test(spark):
+    shapes = ["POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 3 1, 3 3, 1 3, 1 1))", None, "LINESTRING (0 0, 4 4)", "POLYGON EMPTY",
+              "MULTIPOLYGON (((0 0, 2 0, 2 2, 0 2, 0 0)), ((2 2, 5 2, 5 5, 2 2)))"]
+    places = [None, *(i / 2 for i in range(11))]
+    df = spark.createDataFrame([(w, x, y) for w in shapes for x in places for y in places], "w string, x double, y double")
+    point = F.col("g"), F.col("x"), F.col("y")
+    rows = G.with_wkt_geometry(df, "w", "g").select(G.contains_point(*point).alias("a"), G.chip_contains(*point).alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
+    assert {r.b for r in rows} == {True, False, None}
+    # batches without a single outline, as where every cell lies wholly inside
+    none = G.with_wkt_geometry(df.where("w IS NULL OR w LIKE '%EMPTY'").coalesce(1), "w", "g").select("w", "x", "y", G.chip_contains(*point).alias("b"))
+    assert {(r.w, r.b) for r in none.where("x IS NOT NULL AND y IS NOT NULL").collect()} == {(None, None), ("POLYGON EMPTY", False)}
+    assert {r.b for r in none.where("w IS NULL").collect()} == {None}
+
+
 def test_projection_origin_and_round_trip(spark):
     lon, lat = crs.lcc_inverse_np([2500000.0], [2500000.0])
     assert abs(lon[0] - 145.0) < 1e-12 and abs(lat[0] + 37.0) < 1e-12
