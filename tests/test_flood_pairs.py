@@ -30,6 +30,11 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+def test_distinct_polygons_are_those_with_an_address(spark, folder):
+    found = {tuple(r) for r in vector.distinct_polygons(spark, folder).collect()}
+    assert found == {(square(*SQUARES[k]), "1993") for k in (1, 2, 3)}
+
+
 def test_exposure_counts_addresses_and_incidents_once(spark, folder):
     found = {r.locality: (r.n_addresses, r.n_flooded, r.n_incidents) for r in vector.flood_exposure_by_locality(spark, folder).collect()}
     assert found == {"HERE": (31, 31, 2), "THERE": (0, 0, 0)}
