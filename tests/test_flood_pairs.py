@@ -1,7 +1,10 @@
 """The address flood join and its offspring on a few overlapping squares, whose pairs are plain."""
 
+from itertools import groupby
+
 import pytest
 
+from geoweave.functions.hexgrid import cell_to_parent
 from geoweave.plans import vector
 
 ADDRESS = "ufi long, pfi long, property_pfi long, ezi_address string, locality_name string, postcode string, geometry string"
@@ -30,6 +33,17 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+@pytest.mark.parametrize("job", [vector.addresses_in_flood_zone])
+def test_pairs_of_one_flood_follow_each_other(spark, folder, job):
+    rows = job(spark, folder).collect()
+    found = [(r.flood_ufi, r.ufi) for r in rows]
+    assert {p for p in found if p[0] == 3} == {(3, 10), (3, 11)}
+    assert sum(f == 1 for f, _ in found) == sum(f == 2 for f, _ in found) == 60
+    # files hold a long outline once if its rows aren't mixed with others
+    places = [(r.flood_ufi, int(cell_to_parent([r.h3], vector.RES_REGION)[0])) for r in rows]
+    assert len([p for p, _ in groupby(places)]) == len(set(places))
+
+
 def test_distinct_polygons_are_those_with_an_address(spark, folder):
     found = {tuple(r) for r in vector.distinct_polygons(spark, folder).collect()}
     assert found == {(square(*SQUARES[k]), "1993") for k in (1, 2, 3)}
