@@ -33,7 +33,7 @@ def folder(spark, tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("job", [vector.addresses_in_flood_zone])
+@pytest.mark.parametrize("job", [vector.addresses_in_flood_zone, vector.addresses_in_flood_zone_parent])
 def test_pairs_of_one_flood_follow_each_other(spark, folder, job):
     rows = job(spark, folder).collect()
     found = [(r.flood_ufi, r.ufi) for r in rows]
