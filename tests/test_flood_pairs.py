@@ -6,6 +6,7 @@ import pytest
 
 from geoweave.functions.hexgrid import cell_to_parent
 from geoweave.plans import vector
+from geoweave.streaming import jobs
 
 ADDRESS = "ufi long, pfi long, property_pfi long, ezi_address string, locality_name string, postcode string, geometry string"
 FLOOD = "ufi long, subtype string, incident_n string, flood_obs_ string, source string, comments string, geometry string"
@@ -33,7 +34,7 @@ def folder(spark, tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("job", [vector.addresses_in_flood_zone, vector.addresses_in_flood_zone_parent])
+@pytest.mark.parametrize("job", [vector.addresses_in_flood_zone, jobs.address_flood_stream, vector.addresses_in_flood_zone_parent])
 def test_pairs_of_one_flood_follow_each_other(spark, folder, job):
     rows = job(spark, folder).collect()
     found = [(r.flood_ufi, r.ufi) for r in rows]
