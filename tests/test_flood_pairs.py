@@ -3,9 +3,10 @@
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoweave.functions.hexgrid import cell_to_parent
-from geoweave.plans import vector
+from geoweave.plans import layers, vector
 from geoweave.streaming import jobs
 
 ADDRESS = "ufi long, pfi long, property_pfi long, ezi_address string, locality_name string, postcode string, geometry string"
@@ -53,3 +54,11 @@ def test_distinct_polygons_are_those_with_an_address(spark, folder):
 def test_exposure_counts_addresses_and_incidents_once(spark, folder):
     found = {r.locality: (r.n_addresses, r.n_flooded, r.n_incidents) for r in vector.flood_exposure_by_locality(spark, folder).collect()}
     assert found == {"HERE": (31, 31, 2), "THERE": (0, 0, 0)}
+
+
+def test_overlay_needs_each_outline_once(spark):
+    pairs = spark.createDataFrame([(k, "x", 145.0, -37.0, None, 1, "a") for k in range(3)],
+                                  "ufi long, name string, lon double, lat double, h3 long, area long, label string")
+    areas = spark.createDataFrame([(1, "a"), (2, "b")], "area long, label string")
+    drawn = layers.overlay(pairs, "label", areas, "area", "label", vector.G.box(*(F.lit(float(v)) for v in (0, 0, 1, 1)), F.lit(4326)), "name")
+    assert sorted((r.layer, r.feature_key) for r in drawn.collect()) == [("points", "0"), ("points", "1"), ("points", "2"), ("polygons", "1")]
