@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from geoweave.functions import crs
-from geoweave.operators.map_tiles import map_pixels, vegetation_tiles
+from geoweave.operators.map_tiles import TILE_DDL, coarser_blocks, map_pixels, tile_table, vegetation_tiles
 from geoweave.plans import raster
 
 WEST, NORTH = 320000.0, 5812000.0
@@ -87,3 +87,8 @@ def test_stored_scenes(spark, small):
             expected = (nir - red) / (nir + red) if nir + red else np.nan
             value = tile.ndvi[row * 256 + col]
             assert (value is None) == bool(np.isnan(expected)) and (value is None or abs(value - expected) < 1e-6)
+
+
+def test_no_more_than_one_tile_is_shrunk_at_once():
+    tiles = tile_table([("a", 14, x, 0, np.full(256 * 256, 0.5)) for x in range(3)], TILE_DDL)
+    assert [b.num_rows for b in coarser_blocks(8)(tiles.combine_chunks().to_batches())] == [8, 8, 8]
