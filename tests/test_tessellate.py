@@ -96,3 +96,21 @@ def test_a_long_line_is_cut_by_many_tasks(spark):
     whole = {cell: sum(planar.line_length(p[0]) for p in own) for cell, _, _, own in chips_of([[line]], 7, lines=True)}
     found = {r.cellid: sum(planar.line_length(p[0]) for p in planar.wkb_decode(r.chip)[-1]) for r in chips}
     assert found.keys() == whole.keys() and all(abs(found[c] - n) < 1e-12 for c, n in whole.items())
+
+
+def test_lines_are_cut_together(monkeypatch):
+    """A thousand lines take a few calls, and each gets the cells and pieces that it gets alone."""
+    r = np.random.default_rng(8)
+    lines = [[[np.array([145.0, -37.5]) + np.cumsum(r.normal(size=(6, 2)) * 0.002, axis=0)]] for _ in range(1000)]
+    table = pa.table({"id": range(1000), "__g": planar.geometries_to_arrow([("LineString", 4326, parts) for parts in lines])})
+    size, calls, clip = tessellate.block_deg(9), [], planar.clip_segments_convex
+    monkeypatch.setattr(planar, "clip_segments_convex", lambda *args: calls.append(1) or clip(*args))
+    blocks = list(tessellate._block_batches(9, 0.0, size, True, ["id"])(table.to_batches()))
+    cut = tessellate._chip_batches(9, 0.0, size, True, ["id"], False, True)
+    found = collections.defaultdict(dict)
+    for batch in cut(pa.Table.from_batches(blocks).combine_chunks().to_batches()):
+        for row in batch.to_pylist():
+            found[row["id"]][row["cellid"]] = row["chip"]
+    assert len(calls) < 20
+    for i in range(0, 1000, 50):
+        assert found[i] == {cell: planar.wkb_encode(kind, own) for cell, _, kind, own in chips_of(lines[i], 9, lines=True)}
