@@ -23,13 +23,11 @@ def edge_distance(x: Column, y: Column) -> Column:
     return F.hypot(x - F.col("x0") - along * dx, y - F.col("y0") - along * dy)
 
 
-def on_squares(edges: DataFrame, size: float) -> DataFrame:
-    """Each edge once for every square ``size`` wide that it comes as near to as ``size``.
+def on_squares(edges: DataFrame, size: float, reach: float) -> DataFrame:
+    """Each edge once for every square ``size`` wide that it comes as near to as ``reach``.
 
     The squares of each column follow from the part of the edge that lies near that column, so a long slanting edge
     doesn't fill its whole box."""
-    reach = size * GROWN
-
     def squares(low: Column, high: Column) -> Column:
         return F.explode(F.sequence(F.floor((low - reach) / size), F.floor((high + reach) / size)))
 
@@ -64,7 +62,7 @@ def nearest_edges(points: DataFrame, edges: DataFrame) -> DataFrame:
     found = []
     while True:
         placed = points.withColumn("sx", F.floor(F.col("x") / size)).withColumn("sy", F.floor(F.col("y") / size))
-        met = on_squares(spread(edges), size).join(placed, ["sx", "sy"])
+        met = on_squares(spread(edges), size, size * GROWN).join(placed, ["sx", "sy"])
         best = F.min(F.struct(edge_distance(F.col("x"), F.col("y")).alias("distance"), "id")).alias("best")
         near = stored(met.groupBy("x", "y").agg(best).where(F.col("best.distance") <= size), "nearest")
         found.append(near.select("x", "y", "best.id", "best.distance"))

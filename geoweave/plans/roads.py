@@ -15,14 +15,16 @@ from geoweave.functions import geometry as G
 from geoweave.functions import planar
 from geoweave.operators.blocks import block_range, edges_of, halved
 from geoweave.operators.components import connected_components
-from geoweave.operators.nearest import nearest_edges
+from geoweave.operators.nearest import nearest_edges, on_squares
 from geoweave.operators.prepare import LAYER_SRID
 from geoweave.operators.tessellate import with_polygon_validity
 from geoweave.session import read_layer, spread, stored
 
-TILE = 1000.0
+TILE = 250.0
 #: Chips reach this far over their tile, so a road on the border of two tiles lies inside both chips.
 OVERLAP = 1.0
+#: A chip of at least this area fills its tile; the rest is rounding.
+WHOLE_TILE = (TILE + 2 * OVERLAP) ** 2 * (1 - 1e-11)
 #: A shorter flooded stretch is taken for a road that only touches the water.
 LEAST_METRES = 0.0005
 
@@ -52,15 +54,32 @@ def road_edges(roads: DataFrame) -> DataFrame:
 
 
 def cut_to_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The edges of each flood outline on every tile that it reaches."""
+    """The edges of each flood outline on every tile that it reaches; none, but ``whole``, where it covers the tile."""
     for batch in batches:
         for geometry in planar.geometries_from_arrow(batch.column(0)):
             parts, margin = [[planar.open_ring(r) for r in part] for part in geometry[2]], (OVERLAP, OVERLAP)
-            rows = [(tx, ty, edges_of(own).ravel()) for tx, ty, own in halved(parts, *block_range(parts, TILE, margin), TILE, margin)]
+            rows = []
+            for tx, ty, own in halved(parts, *block_range(parts, TILE, margin), TILE, margin):
+                whole = [len(part) for part in own] == [1] and abs(planar.signed_area(own[0][0] - own[0][0][0])) >= WHOLE_TILE
+                rows.append((tx, ty, whole, None if whole else edges_of(own).ravel()))
             if rows:
-                tx, ty, edges = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(tx, pa.int64()), pa.array(ty, pa.int64()),
-                                                  pa.array(edges, pa.list_(pa.float64()))], ["tx", "ty", "water"])
+                tx, ty, whole, edges = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(tx, pa.int64()), pa.array(ty, pa.int64()), pa.array(whole, pa.bool_()),
+                                                  pa.array(edges, pa.list_(pa.float64()))], ["tx", "ty", "whole", "water"])
+
+
+def water_on_tiles(floods: DataFrame) -> DataFrame:
+    """The outlines of water on each tile: tx, ty, water.
+
+    A tile that some flood covers is one square of water, whatever other floods reach it.  So where many floods overlap,
+    roads meet few outlines."""
+    chips = stored(floods.mapInArrow(cut_to_tiles, "tx long, ty long, whole boolean, water array<double>"), "flood-tiles")
+    covered = stored(chips.where("whole").select("tx", "ty").distinct(), "covered-tiles")
+    x0, y0 = F.col("tx") * TILE - OVERLAP, F.col("ty") * TILE - OVERLAP
+    x1, y1 = (F.col("tx") + 1) * TILE + OVERLAP, (F.col("ty") + 1) * TILE + OVERLAP
+    square = F.array(x0, y0, x1, y0, x1, y0, x1, y1, x1, y1, x0, y1, x0, y1, x0, y0)
+    shores = chips.where("NOT whole").join(covered, ["tx", "ty"], "left_anti").select("tx", "ty", "water")
+    return stored(shores.unionByName(covered.withColumn("water", square)), "tile-water")
 
 
 def wet_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,13 +125,8 @@ def flooded_stretches(spark: SparkSession, data_dir: str, roads: DataFrame) -> D
     floods = read_layer(spark, data_dir, "flood_extents").select("ufi", "geometry").dropDuplicates(["ufi"])
     floods = G.with_wkt_geometry(spread(floods), "geometry", "geom", LAYER_SRID).where(F.size("geom.parts") > 0)
     floods = with_polygon_validity(floods.select("geom"), "geom", "valid").where("valid").select("geom")
-    chips = stored(floods.mapInArrow(cut_to_tiles, "tx long, ty long, water array<double>"), "flood-tiles")
-
-    def tiles(a: str, b: str):
-        return F.explode(F.sequence(F.floor(F.least(a, b) / TILE), F.floor(F.greatest(a, b) / TILE)))
-
-    edges = road_edges(roads).where("length > 0").withColumn("tx", tiles("x0", "x1")).withColumn("ty", tiles("y0", "y1"))
-    return edges.join(chips, ["tx", "ty"]).drop("tx", "ty").mapInArrow(
+    edges = on_squares(road_edges(roads).where("length > 0"), TILE, 0.0).withColumnsRenamed({"sx": "tx", "sy": "ty"})
+    return edges.join(water_on_tiles(floods), ["tx", "ty"]).drop("tx", "ty").mapInArrow(
         wet_stretches, "ufi long, edge int, length double, `from` double, `to` double, inside double")
 
 

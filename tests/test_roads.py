@@ -51,3 +51,17 @@ def test_cut_off_junctions(spark, folder):
     # segments 1, 4 and 5 are closed; 3 only touches the water's edge, and segments without a line stay open
     assert found == {1: (1, 1, False), 6: (1, 1, False), 7: (1, 1, False), 2: (1, 2, True), 3: (1, 2, True),
                      4: (1, 2, True), 5: (1, 5, True)}
+
+
+def test_water_under_many_floods_is_met_once(spark):
+    """Forty floods over the same ground leave one square on each tile that any of them covers."""
+    def flood(i):
+        corners = [(2_500_000.0 + x + i, 2_400_000.0 + y + i) for x, y in ((0, 0), (1200, 30), (1230, 1200), (-20, 1180), (0, 0))]
+        return ("Polygon", 7899, [[corners]])
+
+    floods = spark.createDataFrame([(flood(i),) for i in range(40)], "geom struct<kind: string, srid: int, parts: array<array<array<struct<x: double, y: double>>>>>")
+    water = {}
+    for r in roads.water_on_tiles(floods).collect():
+        water.setdefault((r.tx, r.ty), []).append(len(r.water) // 4)
+    inner = [water[tx, ty] for tx in range(10_001, 10_004) for ty in range(9_601, 9_604)]
+    assert inner == [[4]] * 9 and len(water[10_000, 9_600]) == 40
