@@ -12,6 +12,8 @@ from geoweave.session import spread, stored
 #: Squares overlap by a little more than the distance searched, so rounding can't hide an edge.
 GROWN = 1.001
 WIDEN = 3.0
+#: The distance searched, as a share of a square's width.
+NEAR = 1 / 3
 
 
 def edge_distance(x: Column, y: Column) -> Column:
@@ -48,23 +50,25 @@ def on_squares(edges: DataFrame, size: float, reach: float) -> DataFrame:
 def nearest_edges(points: DataFrame, edges: DataFrame) -> DataFrame:
     """The nearest edge of every point: ``x``, ``y``, ``id``, ``distance``.
 
-    ``points`` has distinct (x, y) and ``edges`` (id, x0, y0, x1, y1).  Points meet the edges that reach the squares
-    around their own, which hold everything within one square's width.  A nearest edge within that distance is final;
-    points without one look again on squares three times as wide.  So most points, which have a road nearby, are done
+    ``points`` has distinct (x, y) and ``edges`` (id, x0, y0, x1, y1).  Points meet the edges that come near
+    their own square, which hold everything within a third of its width.  A nearest edge within that distance is final;
+    points without one look again on squares three times as wide.  Squares are at least half as wide as an edge is long
+    on average, so that however dense the edges are, each is copied to a few squares only.  So most points, which have a road nearby, are done
     in the first rounds with few edges each, and no distance is too far.  Of equally near edges the smallest id wins.
     Without edges, ``id`` and ``distance`` are null."""
     points, edges = stored(points.select("x", "y"), "points"), stored(edges, "edges")
-    box = edges.agg(F.count("*").alias("n"), *(f(g(f"{c}0", f"{c}1")).alias(f"{f.__name__}_{c}") for c in "xy"
+    length = F.hypot(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))
+    box = edges.agg(F.count("*").alias("n"), F.avg(length).alias("length"), *(f(g(f"{c}0", f"{c}1")).alias(f"{f.__name__}_{c}") for c in "xy"
                                                for f, g in ((F.min, F.least), (F.max, F.greatest)))).first()
     if not box.n:
         return points.select("x", "y", F.lit(None).cast(edges.schema["id"].dataType).alias("id"), F.lit(None).cast("double").alias("distance"))
-    size = max(1.0, math.sqrt((box.max_x - box.min_x) * (box.max_y - box.min_y) / box.n))
+    size = max(1.0, box.length / 2, math.sqrt((box.max_x - box.min_x) * (box.max_y - box.min_y) / box.n))
     found = []
     while True:
         placed = points.withColumn("sx", F.floor(F.col("x") / size)).withColumn("sy", F.floor(F.col("y") / size))
-        met = on_squares(spread(edges), size, size * GROWN).join(placed, ["sx", "sy"])
+        met = on_squares(spread(edges), size, size * NEAR * GROWN).join(placed, ["sx", "sy"])
         best = F.min(F.struct(edge_distance(F.col("x"), F.col("y")).alias("distance"), "id")).alias("best")
-        near = stored(met.groupBy("x", "y").agg(best).where(F.col("best.distance") <= size), "nearest")
+        near = stored(met.groupBy("x", "y").agg(best).where(F.col("best.distance") <= size * NEAR), "nearest")
         found.append(near.select("x", "y", "best.id", "best.distance"))
         points = stored(points.join(near, ["x", "y"], "left_anti"), "points")
         if points.isEmpty():

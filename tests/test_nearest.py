@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from geoweave.operators import nearest
 from geoweave.operators.nearest import nearest_edges
 from geoweave.plans import roads
 
@@ -57,3 +58,15 @@ def test_nearest_road_of_every_address(spark, small):
     for row, all_ in zip(found, distances, strict=True):
         assert abs(row.distance_m - all_.min()) < 1e-6
         assert all_[ids == row.segment_ufi].min() < all_.min() + 1e-6 and row.ezi_rdname == names[row.segment_ufi]
+
+
+def test_dense_edges_are_copied_to_few_squares(spark, monkeypatch):
+    """Edges much longer than the space between them."""
+    r = np.random.default_rng(4)
+    start, turn = r.random((4000, 2)) * 1000, r.random(4000) * 2 * np.pi
+    rows = [(i, *map(float, a), float(a[0] + 100 * np.cos(t)), float(a[1] + 100 * np.sin(t))) for i, (a, t) in enumerate(zip(start, turn, strict=True))]
+    edges, copies, original = spark.createDataFrame(rows, "id long, x0 double, y0 double, x1 double, y1 double"), [], nearest.on_squares
+    monkeypatch.setattr(nearest, "on_squares", lambda *args: copies.append(original(*args)) or copies[-1])
+    points = spark.createDataFrame([(500.0, 500.0), (20.0, 990.0)], "x double, y double")
+    assert nearest.nearest_edges(points, edges).count() == 2
+    assert copies[0].count() < 10 * len(rows)
