@@ -18,7 +18,7 @@ from geoweave.operators.components import connected_components
 from geoweave.operators.nearest import nearest_edges, on_squares
 from geoweave.operators.prepare import LAYER_SRID
 from geoweave.operators.tessellate import with_polygon_validity
-from geoweave.session import read_layer, spread, stored
+from geoweave.session import in_small_tasks, read_layer, spread, stored
 
 TILE = 250.0
 #: Chips reach this far over their tile, so a road on the border of two tiles lies inside both chips.
@@ -27,12 +27,15 @@ OVERLAP = 1.0
 WHOLE_TILE = (TILE + 2 * OVERLAP) ** 2 * (1 - 1e-11)
 #: A shorter flooded stretch is taken for a road that only touches the water.
 LEAST_METRES = 0.0005
+#: Outlines are parsed and cut in tasks of about this many rows, some seconds each.
+ROADS_PER_TASK, FLOODS_PER_TASK = 5_000, 200
 
 
 def road_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per segment id, with its geometry where usable."""
     roads = read_layer(spark, data_dir, "road_segments").select("ufi", "ezi_rdname", "from_ufi", "to_ufi", "geometry")
-    roads = G.with_wkt_geometry(spread(roads.dropDuplicates(["ufi"])), "geometry", "geom", LAYER_SRID).drop("geometry")
+    roads = in_small_tasks(roads, "ufi", ROADS_PER_TASK).dropDuplicates(["ufi"])
+    roads = G.with_wkt_geometry(roads, "geometry", "geom", LAYER_SRID).drop("geometry")
     parts = F.col("geom.parts")
     usable = (F.col("geom.kind").isin("LineString", "MultiLineString") & (F.size(parts) > 0)
               & F.forall(parts, lambda p: F.size(p[0]) >= 2))
@@ -122,8 +125,9 @@ def flooded_stretches(spark: SparkSession, data_dir: str, roads: DataFrame) -> D
     """Wet stretches of road edges, one for each flood and tile; they may overlap.
 
     Road edges and floods meet on the square tiles that both reach, so no road is held against a whole flood layer."""
-    floods = read_layer(spark, data_dir, "flood_extents").select("ufi", "geometry").dropDuplicates(["ufi"])
-    floods = G.with_wkt_geometry(spread(floods), "geometry", "geom", LAYER_SRID).where(F.size("geom.parts") > 0)
+    floods = read_layer(spark, data_dir, "flood_extents").select("ufi", "geometry")
+    floods = in_small_tasks(floods, "ufi", FLOODS_PER_TASK).dropDuplicates(["ufi"])
+    floods = G.with_wkt_geometry(floods, "geometry", "geom", LAYER_SRID).where(F.size("geom.parts") > 0)
     floods = with_polygon_validity(floods.select("geom"), "geom", "valid").where("valid").select("geom")
     edges = on_squares(road_edges(roads).where("length > 0"), TILE, 0.0).withColumnsRenamed({"sx": "tx", "sy": "ty"})
     return edges.join(water_on_tiles(floods), ["tx", "ty"]).drop("tx", "ty").mapInArrow(

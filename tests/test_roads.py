@@ -65,3 +65,8 @@ def test_water_under_many_floods_is_met_once(spark):
         water.setdefault((r.tx, r.ty), []).append(len(r.water) // 4)
     inner = [water[tx, ty] for tx in range(10_001, 10_004) for ty in range(9_601, 9_604)]
     assert inner == [[4]] * 9 and len(water[10_000, 9_600]) == 40
+
+
+def test_outlines_are_parsed_in_small_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(roads, "ROADS_PER_TASK", 1)
+    assert roads.road_lines(spark, folder).rdd.getNumPartitions() == 8
