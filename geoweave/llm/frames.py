@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.session import ship_package, stored
 
-__all__ = ["BatchWriter", "by_batch", "lookup", "row_key", "rows_of", "stored", "text_bytes"]
+__all__ = ["BatchWriter", "by_batch", "lookup", "row_key", "rows_of", "slices_by_size", "stored", "text_bytes"]
 
 
 def by_batch(df: DataFrame, function: Callable, schema: str) -> DataFrame:
@@ -78,3 +80,14 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for i in range(0, batch.num_rows, 512):
             part = batch.slice(i, 512)
             yield from zip(*(c.to_pylist() for c in part.columns), strict=True)
+
+
+def slices_by_size(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts in ``column`` take about ``size`` bytes each; longer texts stand alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop

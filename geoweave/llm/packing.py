@@ -8,12 +8,13 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoweave.llm.frames import BatchWriter, by_batch, rows_of, stored
-from geoweave.llm.tokens import encoder, id_type, read_tokenizer
+from geoweave.llm.frames import BatchWriter, by_batch, rows_of, slices_by_size, stored
+from geoweave.llm.tokens import batch_encoder, id_type, read_tokenizer
 
 TOKENS = pa.schema([("id", pa.int64()), ("queue", pa.string()), ("part", pa.int64()), ("at", pa.int64()),
                     ("length", pa.int64()), ("ids", pa.binary())])
@@ -22,28 +23,27 @@ PIECES = pa.schema([("id", pa.int64()), ("queue", pa.string()), ("start", pa.int
                     ("offset", pa.int64()), ("tokens", pa.binary())])
 PHASE = "array<struct<begin: long, before: long, amount: long, total: long, origin: long>>"
 MOST_TARGETS = 1000
+#: Texts are encoded together up to this size, which bounds memory.
+TEXT_BYTES = 8 << 20
 _ENCODERS: dict = {}
 
 
 def tokenize(batches: Iterable[pa.RecordBatch], spec, end_id: int) -> Iterator[pa.RecordBatch]:
     """Token ids of each document and its place ``at`` in this partition's part of its source's queue."""
-    if spec.value not in _ENCODERS:
+    if (spec.value, end_id) not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[spec.value] = encoder(spec.value)
-    encode, part, taken, out = _ENCODERS[spec.value], TaskContext.get().partitionId(), Counter(), BatchWriter(TOKENS)
-    for id_, text, queue in rows_of(batches):
-        ids = encode(text or "")
-        ids = np.append(ids, ids.dtype.type(end_id)).tobytes()
-        length = len(ids) // encode_size(spec.value)
-        yield from out.add((id_, queue, part, taken[queue], length, ids), len(ids))
-        taken[queue] += length
-    yield from out.flush()
-
-
-def encode_size(spec: str) -> int:
-    if ("size", spec) not in _ENCODERS:
-        _ENCODERS["size", spec] = np.dtype(id_type(spec)).itemsize
-    return _ENCODERS["size", spec]
+        _ENCODERS[spec.value, end_id] = batch_encoder(spec.value, end_id)
+    encode, part, taken = _ENCODERS[spec.value, end_id], TaskContext.get().partitionId(), Counter()
+    size = np.dtype(id_type(spec.value)).itemsize
+    for batch in batches:
+        for rows in slices_by_size(batch, "text", TEXT_BYTES):
+            ids = encode(rows["text"])
+            queues, lengths, at = rows["queue"].to_pylist(), pc.binary_length(ids).to_numpy() // size, []
+            for queue, length in zip(queues, lengths.tolist(), strict=True):
+                at.append(taken[queue])
+                taken[queue] += length
+            yield pa.RecordBatch.from_arrays([rows["id"], pa.array(queues, pa.string()), pa.array([part] * len(at), pa.int64()),
+                                              pa.array(at, pa.int64()), pa.array(lengths, pa.int64()), ids.cast(pa.binary())], schema=TOKENS)
 
 
 class Turn:
