@@ -14,6 +14,8 @@ import struct
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField, StructType)
 
@@ -66,6 +68,25 @@ def _parse_value(raw: bytes, field: DbfField, encoding: str):
     return text if text != "" else None
 
 
+def _parse_column(raw: np.ndarray, field: DbfField, encoding: str) -> pa.Array:
+    """The values of one field, a row of bytes each, as :func:`_parse_value` gives them.
+
+    Text and whole numbers are parsed together unless one of them is irregular."""
+    whole, n = field.kind == "N" and field.decimals == 0, len(raw)
+    if (whole or field.kind == "C") and encoding.lower().replace("-", "") == "utf8" and field.length:
+        fixed = pa.Array.from_buffers(pa.binary(field.length), n, [None, pa.py_buffer(np.ascontiguousarray(raw))])
+        try:
+            text = pc.ascii_rtrim(fixed.cast(pa.binary()).cast(pa.string()), characters=" \0")
+            if not whole:
+                return pc.if_else(pc.equal(text, ""), pa.scalar(None, pa.string()), text)
+            text = pc.ascii_ltrim(text, characters=" ")
+            return pc.if_else(pc.match_substring_regex(text, r"^\**$"), pa.scalar(None, pa.string()), text).cast(pa.int64())
+        except pa.ArrowInvalid:
+            pass
+    kinds = {LongType: pa.int64(), DoubleType: pa.float64(), BooleanType: pa.bool_(), StringType: pa.string()}
+    return pa.array([_parse_value(r.tobytes(), field, encoding) for r in raw], kinds[type(_spark_type(field))])
+
+
 def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
@@ -121,6 +142,24 @@ def _shape_to_wkt(shape_type: int, content: bytes):
     raise ValueError(f"unsupported shape type {shape_type}")
 
 
+def _read_points(shp, index: bytes) -> tuple[pa.Array, pa.Array, pa.Array] | None:
+    """x, y and WKT of the records that ``index`` lists, read at once; None unless all are points or null shapes."""
+    shp.seek(32)
+    starts = 2 * np.frombuffer(index, ">i4")[::2].astype(np.int64) + 8
+    if struct.unpack("<i", shp.read(4))[0] != SHAPE_POINT or not len(starts):
+        return None
+    first = int(starts.min())
+    shp.seek(first)
+    data = np.frombuffer(shp.read(int(starts.max()) - first + 20).ljust(int(starts.max()) - first + 20, b"\0"), np.uint8)
+    records = data[(starts - first)[:, None] + np.arange(20)].view([("type", "<i4"), ("x", "<f8"), ("y", "<f8")]).ravel()
+    null = records["type"] == SHAPE_NULL
+    if not np.all(null | (records["type"] == SHAPE_POINT)):
+        return None
+    x, y = (pa.array(np.ascontiguousarray(records[c]), mask=null) for c in "xy")
+    wkt = [None if a is None else f"POINT ({a!r} {b!r})" for a, b in zip(x.to_pylist(), y.to_pylist())]
+    return x, y, pa.array(wkt, pa.string())
+
+
 class _Range(InputPartition):
     def __init__(self, base: str, start: int, end: int):
         super().__init__((base, start, end))
@@ -153,6 +192,15 @@ class ShapefileReader(DataSourceReader):
         with open(base + ".shp", "rb") as shp, open(base + ".dbf", "rb") as dbf:
             dbf.seek(header_len + record_len * partition.start)
             block = dbf.read(record_len * (partition.end - partition.start))
+            points = _read_points(shp, index)
+            if points is not None:
+                records = np.frombuffer(block, np.uint8).reshape(-1, record_len)
+                there = records[:, 0] != ord("*")
+                ends = np.cumsum([1, *(fd.length for fd in fields)])
+                columns = [_parse_column(records[there, a:b], fd, encoding) for fd, a, b in zip(fields, ends, ends[1:])]
+                columns += [c.filter(pa.array(there)) for c in points]
+                yield pa.RecordBatch.from_arrays(columns, names=self.schema.names)
+                return
             for k in range(partition.end - partition.start):
                 rec = block[k * record_len:(k + 1) * record_len]
                 offset, length = struct.unpack(">ii", index[8 * k:8 * k + 8])
@@ -247,6 +295,53 @@ def _shape_record(geom) -> tuple[int, bytes]:
     return SHAPE_POLYGON, head + starts + allv.astype("<f8").tobytes()
 
 
+def _shape_header(length_words: int, shape_type: int, box: tuple) -> bytes:
+    return (struct.pack(">7i", 9994, 0, 0, 0, 0, 0, length_words) + struct.pack("<2i", 1000, shape_type)
+            + struct.pack("<8d", *box, 0.0, 0.0, 0.0, 0.0))
+
+
+def _dbf_header(fields: list[DbfField], n_records: int) -> bytes:
+    record_len, header_len = 1 + sum(f.length for f in fields), 32 + 32 * len(fields) + 1
+    own = [f.name.encode("ascii").ljust(11, b"\x00") + f.kind.encode("ascii") + b"\x00" * 4 + bytes([f.length, f.decimals])
+           + b"\x00" * 14 for f in fields]
+    return struct.pack("<B3BIHH20x", 3, 124, 1, 1, n_records, header_len, record_len) + b"".join(own) + b"\x0d"
+
+
+def write_points(base: str, columns: list[tuple[str, str]], rows: pa.Table):
+    """Write a point layer as :func:`write_shapefile` does, from Arrow columns; places are in ``x`` and ``y``, null for null shapes.
+
+    ``columns`` are (name, 'long'|'string')."""
+    n, fields, values = rows.num_rows, [], []
+    for name, kind in columns:
+        text = pc.fill_null(rows[name].combine_chunks().cast(pa.string()), "").cast(pa.binary())
+        width = min(max(pc.max(pc.binary_length(text)).as_py() or 0, 1), 19 if kind == "long" else 254)
+        text = pc.binary_slice(text, 0, width).to_pylist()
+        fields.append(DbfField(name[:10], "N" if kind == "long" else "C", width, 0))
+        padded = b"".join(t.rjust(width) for t in text) if kind == "long" else b"".join(t.ljust(width) for t in text)
+        values.append(np.frombuffer(padded, np.uint8).reshape(n, width))
+    with open(base + ".dbf", "wb") as dbf:
+        dbf.write(_dbf_header(fields, n))
+        dbf.write(np.hstack([np.full((n, 1), 32, np.uint8), *values]).tobytes() + b"\x1a")
+    x, y = (rows[c].combine_chunks().to_numpy(zero_copy_only=False) for c in "xy")
+    null = pc.is_null(rows["x"]).to_numpy()
+    words = np.where(null, 2, 10)
+    records = np.zeros(n, [("number", ">i4"), ("words", ">i4"), ("type", "<i4"), ("x", "<f8"), ("y", "<f8")])
+    records["number"], records["words"], records["type"] = np.arange(1, n + 1), words, np.where(null, SHAPE_NULL, SHAPE_POINT)
+    records["x"], records["y"] = x, y
+    kept = ~null[:, None] | (np.arange(28) < 12)
+    index = np.zeros(n, [("offset", ">i4"), ("words", ">i4")])
+    index["offset"], index["words"] = 50 + np.cumsum(words + 4) - words - 4, words
+    x, y = x[~null], y[~null]
+    box = (x.min(), y.min(), x.max(), y.max()) if len(x) else (0.0, 0.0, 0.0, 0.0)
+    with open(base + ".shp", "wb") as shp, open(base + ".shx", "wb") as shx:
+        shp.write(_shape_header(50 + int((words + 4).sum()), SHAPE_POINT, box))
+        shp.write(records.view(np.uint8).reshape(n, 28)[kept].tobytes())
+        shx.write(_shape_header(50 + 4 * n, SHAPE_POINT, box))
+        shx.write(index.tobytes())
+    with open(base + ".cpg", "w", encoding="ascii") as cpg:
+        cpg.write("UTF-8")
+
+
 def write_shapefile(base: str, columns: list[tuple[str, str]], rows: list[tuple], geoms: list, shape_type: int):
     """Write one shapefile set ``base``.shp/.shx/.dbf/.cpg; ``columns`` are (name, 'long'|'double'|'string')."""
     recs = [_shape_record(g) for g in geoms]
@@ -263,28 +358,18 @@ def write_shapefile(base: str, columns: list[tuple[str, str]], rows: list[tuple]
             ys.extend(v[:, 1])
     box = (min(xs), min(ys), max(xs), max(ys)) if xs else (0.0, 0.0, 0.0, 0.0)
 
-    def header(length_words):
-        return (struct.pack(">7i", 9994, 0, 0, 0, 0, 0, length_words) + struct.pack("<2i", 1000, shape_type)
-                + struct.pack("<8d", *box, 0.0, 0.0, 0.0, 0.0))
-
     shp_len = 100 + sum(8 + len(c) for _, c in recs)
     with open(base + ".shp", "wb") as shp, open(base + ".shx", "wb") as shx:
-        shp.write(header(shp_len // 2))
-        shx.write(header((100 + 8 * len(recs)) // 2))
+        shp.write(_shape_header(shp_len // 2, shape_type, box))
+        shx.write(_shape_header((100 + 8 * len(recs)) // 2, shape_type, box))
         offset = 100
         for i, (_, content) in enumerate(recs, start=1):
             shp.write(struct.pack(">2i", i, len(content) // 2) + content)
             shx.write(struct.pack(">2i", offset // 2, len(content) // 2))
             offset += 8 + len(content)
     fields = _dbf_fields(columns, rows)
-    record_len = 1 + sum(f.length for f in fields)
-    header_len = 32 + 32 * len(fields) + 1
     with open(base + ".dbf", "wb") as dbf:
-        dbf.write(struct.pack("<B3BIHH20x", 3, 124, 1, 1, len(rows), header_len, record_len))
-        for f in fields:
-            dbf.write(f.name.encode("ascii").ljust(11, b"\x00") + f.kind.encode("ascii") + b"\x00" * 4
-                      + bytes([f.length, f.decimals]) + b"\x00" * 14)
-        dbf.write(b"\x0d")
+        dbf.write(_dbf_header(fields, len(rows)))
         for r in rows:
             dbf.write(b" " + b"".join(_fmt_field(v, f) for v, f in zip(r, fields)))
         dbf.write(b"\x1a")
