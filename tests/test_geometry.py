@@ -102,3 +102,9 @@ def test_self_crossing_ring_is_invalid():
     assert not planar.polygon_valid(bow)
     assert planar.polygon_valid(square)
     assert math.isclose(planar.polygon_area(square[0]), 4.0)
+
+
+def test_wkt_is_rewritten_once(spark):
+    parsed = G.with_wkt_geometry(spark.createDataFrame([("POINT (1 2)",)], "wkt string"), "wkt", "g")
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('{"x":$1,"y":$2}') == 1
